@@ -65,7 +65,7 @@ def running_totals(
     offsets = _block_offsets(collapsed, key, names)
     upto = Window.partitionBy(key, "_tblk").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     inside = collapsed.select(
-        key, time, "_tblk", *[F.sum(n).over(upto).alias(f"_in_{n}") for n in names]
+        key, time, "_tblk", *[F.coalesce(F.sum(n).over(upto), F.lit(0)).alias(f"_in_{n}") for n in names]
     )
     joined = inside.join(offsets, [key, "_tblk"], "left")
     return joined.select(
@@ -91,7 +91,6 @@ def prior_totals(
     """
     names = list(sums)
     collapsed = collapse_events(events, key, time, sums).withColumn("_tblk", _block(time, block_hours))
-    offsets = _block_offsets(collapsed, key, names)
 
     points = (
         probes.select(key, time)
@@ -109,6 +108,8 @@ def prior_totals(
         ),
         allowMissingColumns=False,
     )
+    # Blocks holding only probes must get offsets too, so offsets come from both sides.
+    offsets = _block_offsets(tagged, key, names)
     before = (
         Window.partitionBy(key, "_tblk").orderBy(time, "_side").rowsBetween(Window.unboundedPreceding, -1)
     )
