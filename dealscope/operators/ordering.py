@@ -65,19 +65,19 @@ def global_rank(
 
     part_aggs = [F.count(F.lit(1)).alias("_part_rows")]
     part_aggs += [agg.alias(f"_part_{k}") for k, agg in totals.items()]
-    sizes = ordered.groupBy(_PART).agg(*part_aggs)
-    # One row per partition: a single-task window here is bounded by the partition count.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_part_offset"),
-        *[F.sum(f"_part_{k}").over(everything).alias(k) for k in totals],
-    )
-    ranked = ordered.join(F.broadcast(offsets), _PART)
-    return ranked.withColumn(name, F.col("_part_offset") + F.col(_POS)).drop(
-        _PART, _POS, "_part_offset"
-    )
+    # One row per partition comes back to the driver (as RDD.zipWithIndex does); the
+    # offsets then travel as one literal array, so no join or second pass is needed.
+    sizes = {r[_PART]: r for r in ordered.groupBy(_PART).agg(*part_aggs).collect()}
+    offsets, running = [], 0
+    for part in range(n_parts):
+        offsets.append(running)
+        running += sizes[part]["_part_rows"] if part in sizes else 0
+    grand = {k: sum((r[f"_part_{k}"] or 0) for r in sizes.values()) for k in totals}
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
+    ranked = ordered.withColumn(name, offset + F.col(_POS))
+    for k, v in grand.items():
+        ranked = ranked.withColumn(k, F.lit(v).cast("long"))
+    return ranked.drop(_PART, _POS)
 
 
 def prior_key_totals(

@@ -89,11 +89,14 @@ def with_outcome_history(ranked: DataFrame, prior=None, keys=RATE_KEYS) -> DataF
 
     ``ranked`` comes from :func:`ranked_deal_rows`.  ``prior`` overrides the
     overall rate g (a number or a column); by default g = wins / deal_rows.
+    The keyed windows run on a narrow projection (rank, keys, label), which is
+    joined back to the full rows once.
     """
     g = (F.col("wins") / F.col("deal_rows")) if prior is None else (
         prior if not isinstance(prior, (int, float)) else F.lit(float(prior))
     )
-    out = ranked.withColumn("_g", g.cast("double"))
+    narrow = ranked.select("rank", "target", *[k for k, _, _ in keys], g.cast("double").alias("_g"))
+    out = narrow
     for key, p, strength in keys:
         out = prior_key_totals(out, key, "rank", "target", f"prior_{p}_opps", f"prior_{p}_wins")
         out = out.withColumn(
@@ -101,7 +104,8 @@ def with_outcome_history(ranked: DataFrame, prior=None, keys=RATE_KEYS) -> DataF
             (F.col(f"prior_{p}_wins") + F.lit(float(strength)) * F.col("_g"))
             / (F.col(f"prior_{p}_opps") + F.lit(float(strength))),
         )
-    return out.drop("_g")
+    added = [c for c in out.columns if c.startswith("prior_")]
+    return ranked.join(out.select("rank", *added), "rank")
 
 
 # ---------------------------------------------------------------------------
