@@ -23,3 +23,7 @@ def csv_roundtrip_opportunity(spark: SparkSession, base: str, output: str | None
     path = (output or work_path(spark, "csv")).rstrip("/") + "/opportunity.csv"
     write_csv(shuffled, path)
     return read_csv_by_name(spark, path, opportunity.schema)
+
+
+# The round trip returns the table unchanged.
+CSV_ROUNDTRIP_OPPORTUNITY_SQL = "SELECT * FROM opportunity"

@@ -607,3 +607,19 @@ SELECT h.id, h.amount, h.target,
        h.* EXCLUDE (id, amount, target, Predicted_Class, Predicted_Label, Won_Probability)
 FROM deal_holdout h CROSS JOIN gt LEFT JOIN gs ON gs.deal_id = h.id
 """
+
+FEATURE_ROLES_SQL = """
+WITH run AS (SELECT * FROM model_registry ORDER BY trained_at DESC, run_id DESC LIMIT 1),
+f AS (SELECT DISTINCT unnest(features) AS feature FROM run),
+cols AS (SELECT column_name,
+                CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                                 WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END AS data_type,
+                column_type IN ('BIGINT', 'DOUBLE', 'INTEGER', 'BOOLEAN', 'FLOAT', 'SMALLINT', 'TINYINT') AS is_num
+         FROM (DESCRIBE SELECT * FROM deal_holdout)),
+r AS (SELECT f.feature,
+             CASE WHEN list_contains(run.categorical_features, f.feature) THEN 'categorical'
+                  WHEN list_contains(run.numeric_features, f.feature) THEN 'numeric' ELSE 'unassigned' END AS role,
+             cols.data_type, cols.is_num
+      FROM f JOIN cols ON cols.column_name = f.feature CROSS JOIN run)
+SELECT feature, role, data_type, (role <> 'numeric' OR is_num) AS numeric_ok FROM r
+"""

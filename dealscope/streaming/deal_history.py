@@ -48,3 +48,16 @@ def stream_deal_history_features(spark: SparkSession, base: str, output: str | N
         spark, folder, name, read_table(spark, base, "contact"), read_table(spark, base, "purchase_order"),
         output, f"{output}/_checkpoint",
     )
+
+
+STREAM_DEAL_HISTORY_FEATURES_SQL = """
+WITH d AS (SELECT id, account_id, created_date FROM opportunity WHERE stage_name IN ('Closed Won', 'Closed Lost')),
+c AS (SELECT d.id, CAST(count(c.account_id) AS BIGINT) AS prior_contact_count,
+             CAST(count(*) FILTER (WHERE c.is_primary) AS BIGINT) AS prior_primary_contact_count
+      FROM d LEFT JOIN contact c ON c.account_id = d.account_id AND c.created_date < d.created_date GROUP BY d.id),
+o AS (SELECT d.id, CAST(count(o.account_id) AS BIGINT) AS prior_order_count,
+             CAST(coalesce(sum(o.total_amount), 0) AS DOUBLE) AS prior_order_value
+      FROM d LEFT JOIN purchase_order o ON o.account_id = d.account_id AND o.created_date < d.created_date GROUP BY d.id)
+SELECT c.id, prior_contact_count, prior_primary_contact_count, prior_order_count, prior_order_value
+FROM c JOIN o USING (id)
+"""

@@ -65,3 +65,10 @@ def stream_order_totals(spark: SparkSession, base: str, output: str | None = Non
     path = table_path(base, "purchase_order")
     folder, name = path.rsplit("/", 1)
     return run_order_totals(spark, folder, name, output, f"{output}/_checkpoint")
+
+
+STREAM_ORDER_TOTALS_SQL = """
+SELECT account_id, CAST(count(*) AS BIGINT) AS order_rows,
+       CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS order_value, max(created_date) AS last_order_at
+FROM purchase_order WHERE account_id IS NOT NULL GROUP BY account_id
+"""

@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch answer, and a restart from the
 checkpoint neither loses nor double counts rows."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -39,9 +40,14 @@ def test_order_totals_restart_without_double_counting(spark, tmp_path):
     feed = _stage(spark, full, str(tmp_path), "orders", [0])
     run_order_totals(spark, feed, "orders-*", out, ckpt)
     feed = _stage(spark, full, str(tmp_path), "orders", [1, 2])
-    got = run_order_totals(spark, feed, "orders-*", out, ckpt)
-    want = order_totals(full)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = {r["account_id"]: r for r in run_order_totals(spark, feed, "orders-*", out, ckpt).collect()}
+    want = {r["account_id"]: r for r in order_totals(full).collect()}
+    assert set(got) == set(want)
+    for key, row in want.items():
+        assert got[key]["order_rows"] == row["order_rows"]
+        assert got[key]["last_order_at"] == row["last_order_at"]
+        # Sums of doubles may differ in the last bits with the order of addition.
+        assert math.isclose(got[key]["order_value"], row["order_value"], rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_deal_history_restart_keeps_each_deal_once(spark, tmp_path):
