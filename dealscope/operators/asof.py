@@ -2,7 +2,8 @@
 
 Both operators first collapse events to one row per (key, instant), so any
 number of events sharing an instant costs one row.  Time is then cut into
-fixed blocks of whole hours (one by default): a window over the small (key, block) totals
+fixed blocks of whole minutes (an hour by default; pass a smaller
+``block_minutes`` when single keys are extremely dense in time): a window over the small (key, block) totals
 table gives everything before a block, and a window per (key, block) gives the
 part inside it.  A key that owns a large share of all events is therefore spread
 over its blocks instead of landing in one task, and no inequality join is used.
@@ -18,14 +19,14 @@ from pyspark.sql.window import Window
 
 
 
-def _block(time_col: str, block_hours: int) -> Column:
-    """Index of the ``block_hours``-long block holding a zone-less timestamp.
+def _block(time_col: str, block_minutes: int) -> Column:
+    """Index of the ``block_minutes``-long block holding a zone-less timestamp.
 
-    Built from the calendar day and hour, so it ignores the session time zone.
+    Built from the calendar day, hour and minute, so it ignores the session time zone.
     """
     t = F.col(time_col)
-    hours = F.unix_date(F.to_date(t)).cast("long") * F.lit(24) + F.hour(t)
-    return F.floor(hours / F.lit(block_hours)).cast("long")
+    minutes = F.unix_date(F.to_date(t)).cast("long") * F.lit(1440) + F.hour(t) * F.lit(60) + F.minute(t)
+    return F.floor(minutes / F.lit(block_minutes)).cast("long")
 
 
 def collapse_events(
@@ -53,7 +54,7 @@ def running_totals(
     key: str,
     time: str,
     sums: Mapping[str, Column],
-    block_hours: int = 1,
+    block_minutes: int = 60,
 ) -> DataFrame:
     """Per distinct (key, time): each aggregate over the key's events at or before that time.
 
@@ -61,7 +62,7 @@ def running_totals(
     or ``F.sum('amount')``.  Events with a null key or time are ignored.
     """
     names = list(sums)
-    collapsed = collapse_events(events, key, time, sums).withColumn("_tblk", _block(time, block_hours))
+    collapsed = collapse_events(events, key, time, sums).withColumn("_tblk", _block(time, block_minutes))
     offsets = _block_offsets(collapsed, key, names)
     upto = Window.partitionBy(key, "_tblk").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     inside = collapsed.select(
@@ -81,7 +82,7 @@ def prior_totals(
     key: str,
     time: str,
     sums: Mapping[str, Column],
-    block_hours: int = 1,
+    block_minutes: int = 60,
 ) -> DataFrame:
     """Strict as-of totals: for every distinct (key, time) of ``probes``, each aggregate
     over the events of the same key with an earlier time (same instant excluded).
@@ -90,13 +91,13 @@ def prior_totals(
     earlier event get 0.  Join the result back on (key, time).
     """
     names = list(sums)
-    collapsed = collapse_events(events, key, time, sums).withColumn("_tblk", _block(time, block_hours))
+    collapsed = collapse_events(events, key, time, sums).withColumn("_tblk", _block(time, block_minutes))
 
     points = (
         probes.select(key, time)
         .where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .distinct()
-        .withColumn("_tblk", _block(time, block_hours))
+        .withColumn("_tblk", _block(time, block_minutes))
     )
     # Probes carry zero amounts and sort before events of the same instant, so a
     # running sum over the preceding rows sees only strictly earlier events.

@@ -44,7 +44,7 @@ def test_asof_across_blocks_and_same_instant(spark):
     orders = spark.createDataFrame(events, "account_id long, created_date timestamp_ntz, v double")
     deals = spark.createDataFrame([(7, ts(2, 5)), (7, ts(2, 6)), (None, ts(2, 6))],
                                   "account_id long, created_date timestamp_ntz")
-    out = prior_totals(deals, orders, "account_id", "created_date", {"n": F.count(F.lit(1))}, block_hours=1)
+    out = prior_totals(deals, orders, "account_id", "created_date", {"n": F.count(F.lit(1))}, block_minutes=60)
     got = {r["created_date"]: r["n"] for r in out.collect()}
     assert got == {ts(2, 5): 24, ts(2, 6): 27}
 

@@ -28,7 +28,7 @@ def test_prior_totals_equal_brute_force(spark, events, probes, block):
     )
     pr = spark.createDataFrame([(k, BASE + dt.timedelta(hours=h)) for k, h in probes], "account_id long, created_date timestamp_ntz")
     got = {(r["account_id"], r["created_date"]): (r["n"], r["s"]) for r in
-           prior_totals(pr, ev, "account_id", "created_date", {"n": F.count(F.lit(1)), "s": F.sum("v")}, block_hours=block).collect()}
+           prior_totals(pr, ev, "account_id", "created_date", {"n": F.count(F.lit(1)), "s": F.sum("v")}, block_minutes=block * 60).collect()}
     for k, h in set(probes):
         if k is None:
             continue
@@ -36,7 +36,7 @@ def test_prior_totals_equal_brute_force(spark, events, probes, block):
         want = (len(earlier), float(sum(v for v in earlier if v is not None)))
         assert got[(k, BASE + dt.timedelta(hours=h))] == want
     run = {(r["account_id"], r["created_date"]): r["n"] for r in
-           running_totals(ev, "account_id", "created_date", {"n": F.count(F.lit(1))}, block_hours=block).collect()}
+           running_totals(ev, "account_id", "created_date", {"n": F.count(F.lit(1))}, block_minutes=block * 60).collect()}
     for k, h, _ in events:
         if k is not None:
             assert run[(k, BASE + dt.timedelta(hours=h))] == sum(1 for ek, eh, _ in events if ek == k and eh <= h)
