@@ -233,3 +233,23 @@ def test_csv_roundtrip_by_name(spark, tmp_path):
     )
     back = csv_roundtrip(df.select("t", "b", "a", "id"), str(tmp_path / "x.csv")).select("id", "a", "b", "t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_crm_csv_exports_build_features(spark, tmp_path):
+    from dealscope.plans.features import feature_table
+    from dealscope.sources.crm_csv import FILES, SCHEMAS, read_crm_csvs
+    from dealscope.sources.csv_io import write_csv
+    from oracle import data_dir
+
+    base = data_dir("sf0.001")
+    for name, file in FILES.items():
+        cols = list(reversed(SCHEMAS[name].fieldNames()))
+        write_csv(spark.read.parquet(f"{base}/{name}.parquet").select(*cols), str(tmp_path / file))
+    from_csv = feature_table(read_crm_csvs(spark, str(tmp_path)))
+    from_parquet = feature_table({n: spark.read.parquet(f"{base}/{n}.parquet") for n in FILES})
+    a = from_csv.drop("split").orderBy("rank").collect()
+    b = from_parquet.drop("split").orderBy("rank").collect()
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(v)))
