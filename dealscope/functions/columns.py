@@ -24,8 +24,12 @@ def _c(col) -> Column:
 
 
 def is_closed(stage) -> Column:
-    """True for stages exactly 'Closed Won' or 'Closed Lost'; null stages are not closed."""
-    return F.coalesce(_c(stage).isin(WON_STAGE, LOST_STAGE), F.lit(False))
+    """Filter condition: stage exactly 'Closed Won' or 'Closed Lost'.
+
+    A null stage gives null, which a filter drops like false; keeping the plain
+    ``IN`` lets the condition reach the Parquet scan as a pushed filter.
+    """
+    return _c(stage).isin(WON_STAGE, LOST_STAGE)
 
 
 def won_label(stage) -> Column:
