@@ -82,7 +82,7 @@ def global_rank(
 
 def prior_key_totals(
     df: DataFrame,
-    key: str,
+    key,
     rank: str,
     value: str,
     count_name: str,
@@ -90,34 +90,58 @@ def prior_key_totals(
     block_rows: int = 1 << 20,
 ) -> DataFrame:
     """For each row, count and sum ``value`` over rows with the same non-null ``key``
-    and a smaller ``rank``.  Rows with a null key get nulls.
+    (a column name or a list of them) and a smaller ``rank``.  Rows with a null key
+    get nulls.
 
-    ``rank`` must be unique per row (see :func:`global_rank`).  Work per task is
-    bounded by ``block_rows`` however the key is skewed.
+    ``rank`` must be unique per row within a key (see :func:`global_rank`).  Work
+    per task is bounded by ``block_rows`` however the key is skewed.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     blk = "_kblk"
     keyed = df.withColumn(blk, F.floor(F.col(rank) / F.lit(block_rows)).cast("long"))
     in_block = (
-        Window.partitionBy(key, blk).orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys, blk).orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
     )
     keyed = keyed.withColumn("_kcnt", F.count(F.lit(1)).over(in_block)).withColumn(
         "_ksum", F.coalesce(F.sum(value).over(in_block), F.lit(0))
     )
-    block_totals = keyed.groupBy(key, blk).agg(
+    block_totals = keyed.groupBy(*keys, blk).agg(
         F.count(F.lit(1)).alias("_bcnt"), F.coalesce(F.sum(value), F.lit(0)).alias("_bsum")
     )
-    earlier_blocks = Window.partitionBy(key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     block_offsets = block_totals.select(
-        key,
+        *keys,
         blk,
         F.coalesce(F.sum("_bcnt").over(earlier_blocks), F.lit(0)).alias("_ocnt"),
         F.coalesce(F.sum("_bsum").over(earlier_blocks), F.lit(0)).alias("_osum"),
     )
     # Null keys join nothing here (null never equals null), which leaves them null.
-    joined = keyed.join(block_offsets, on=[key, blk], how="left")
-    present = F.col(key).isNotNull()
+    joined = keyed.join(block_offsets, on=[*keys, blk], how="left")
+    present = F.col(keys[-1]).isNotNull()
+    for k in keys[:-1]:
+        present = present & F.col(k).isNotNull()
     return joined.select(
         *[c for c in df.columns],
         F.when(present, F.col("_ocnt") + F.col("_kcnt")).cast("long").alias(count_name),
         F.when(present, F.col("_osum") + F.col("_ksum")).alias(sum_name),
     )
+
+
+def prior_totals_by_keys(df: DataFrame, keys, rank: str, value: str, block_rows: int = 1 << 20) -> DataFrame:
+    """:func:`prior_key_totals` for several key columns in one pass.
+
+    Rows are stacked once per key column as (key position, key as text), so one
+    window and one offsets table serve all keys; a group-by on ``rank`` then puts
+    the results side by side as ``_n<i>`` and ``_s<i>`` for the i-th key.
+    """
+    keys = list(keys)
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("_kind"), F.col(k).cast("string").alias("_key")) for i, k in enumerate(keys)
+    ])
+    stacked = df.select(rank, value, F.explode(cells).alias("_cell")).select(rank, value, "_cell._kind", "_cell._key")
+    totals = prior_key_totals(stacked, ["_kind", "_key"], rank, value, "_n", "_s", block_rows)
+    aggs = []
+    for i in range(len(keys)):
+        mine = F.col("_kind") == i
+        aggs += [F.max(F.when(mine, F.col("_n"))).alias(f"_n{i}"), F.max(F.when(mine, F.col("_s"))).alias(f"_s{i}")]
+    return totals.groupBy(rank).agg(*aggs)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.operators.asof import prior_totals, running_totals
-from dealscope.operators.ordering import global_rank, prior_key_totals
+from dealscope.operators.ordering import global_rank, prior_totals_by_keys
 from dealscope.plans.deals import DEAL_ROW_ORDER, closed_deals, deal_rows
 from dealscope.sources.tables import read_table
 
@@ -89,23 +89,22 @@ def with_outcome_history(ranked: DataFrame, prior=None, keys=RATE_KEYS) -> DataF
 
     ``ranked`` comes from :func:`ranked_deal_rows`.  ``prior`` overrides the
     overall rate g (a number or a column); by default g = wins / deal_rows.
-    The keyed windows run on a narrow projection (rank, keys, label), which is
-    joined back to the full rows once.
+    All keys share one stacked window pass over (rank, key, label), joined back
+    to the full rows once.
     """
     g = (F.col("wins") / F.col("deal_rows")) if prior is None else (
         prior if not isinstance(prior, (int, float)) else F.lit(float(prior))
     )
-    narrow = ranked.select("rank", "target", *[k for k, _, _ in keys], g.cast("double").alias("_g"))
-    out = narrow
-    for key, p, strength in keys:
-        out = prior_key_totals(out, key, "rank", "target", f"prior_{p}_opps", f"prior_{p}_wins")
-        out = out.withColumn(
-            f"prior_{p}_win_rate",
-            (F.col(f"prior_{p}_wins") + F.lit(float(strength)) * F.col("_g"))
-            / (F.col(f"prior_{p}_opps") + F.lit(float(strength))),
-        )
-    added = [c for c in out.columns if c.startswith("prior_")]
-    return ranked.join(out.select("rank", *added), "rank")
+    totals = prior_totals_by_keys(ranked, [k for k, _, _ in keys], "rank", "target")
+    out = ranked.join(totals, "rank").withColumn("_g", g.cast("double"))
+    for i, (_, p, strength) in enumerate(keys):
+        opps, wins = F.col(f"_n{i}"), F.col(f"_s{i}")
+        out = out.withColumns({
+            f"prior_{p}_opps": opps.cast("long"),
+            f"prior_{p}_wins": wins.cast("long"),
+            f"prior_{p}_win_rate": (wins + F.lit(float(strength)) * F.col("_g")) / (opps + F.lit(float(strength))),
+        })
+    return out.drop("_g", *[f"_n{i}" for i in range(len(keys))], *[f"_s{i}" for i in range(len(keys))])
 
 
 # ---------------------------------------------------------------------------
