@@ -32,7 +32,7 @@ FEATURES_COL = "features"
 
 
 def _clean_double(col: str) -> Column:
-    v = F.col(col).cast("double")
+    v = F.col(col).try_cast("double")
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
 
 
@@ -186,7 +186,8 @@ class DesignEstimator(Estimator):
         cat = [s for s in self.categorical_stats if s["fill_value"] is not None]
         exprs = []
         for s in num:
-            filled = f"coalesce(CASE WHEN isnan(CAST({_q(s['feature'])} AS DOUBLE)) THEN NULL ELSE CAST({_q(s['feature'])} AS DOUBLE) END, {_sql_double(s['median'])})"
+            x = f"TRY_CAST({_q(s['feature'])} AS DOUBLE)"
+            filled = f"coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, {_sql_double(s['median'])})"
             if s["sd"] and s["sd"] > 0:
                 exprs.append(f"({filled} - {_sql_double(s['mean'])}) / {_sql_double(s['sd'])} AS {_q('__num__' + s['feature'])}")
             else:

@@ -315,7 +315,7 @@ def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def order_scored_columns(df: DataFrame, front=("id", "amount", "target")) -> DataFrame:
+def order_scored_columns(df: DataFrame, front=FRONT_COLUMNS) -> DataFrame:
     """Put the given leading columns, then the three prediction columns, then the rest."""
     first = [c for c in front if c in df.columns] + [c for c in PREDICTION_COLUMNS if c in df.columns]
     return df.select(*first, *[c for c in df.columns if c not in first])
