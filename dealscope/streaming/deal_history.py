@@ -2,22 +2,28 @@
 
 Opportunities are read as a file stream; contacts and orders are static
 tables.  Each micro-batch keeps its closed deals, looks up their strict as-of
-history with the same operator as the batch job, and writes the rows to a
-folder named after the batch id.  A replayed batch overwrites its own folder,
-so after a restart from the checkpoint no deal is lost or repeated.
+history with the same operator as the batch job, and writes the rows to a new
+attempt folder of its batch id; readers take one completed attempt per batch
+(see ``streaming.commits``), so after a restart from the checkpoint no deal is
+lost or repeated and nothing is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealscope.plans.deals import closed_deals
 from dealscope.plans.history import HISTORY_COLUMNS, with_event_history
 from dealscope.session import work_path
 from dealscope.sources.tables import read_table, table_path
+from dealscope.streaming.commits import read_committed, write_attempt
 from dealscope.streaming.order_totals import feed
 
+OUTPUT_SCHEMA = (
+    "id bigint, prior_contact_count bigint, prior_primary_contact_count bigint, "
+    "prior_order_count bigint, prior_order_value double"
+)
+
 
 def run_deal_history(spark: SparkSession, folder: str, name: str, contact: DataFrame,
                      purchase_order: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -27,7 +33,7 @@ def run_deal_history(spark: SparkSession, folder: str, name: str, contact: DataF
 
     def write(batch: DataFrame, epoch: int) -> None:
         rows = with_event_history(closed_deals(batch), contact, purchase_order)
-        rows.select("id", *HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{batches}/batch={epoch}")
+        write_attempt(rows.select("id", *HISTORY_COLUMNS), batches, epoch)
 
     query = (
         deals.writeStream.foreachBatch(write)
@@ -36,7 +42,7 @@ def run_deal_history(spark: SparkSession, folder: str, name: str, contact: DataF
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(batches).select("id", *HISTORY_COLUMNS)
+    return read_committed(spark, batches, OUTPUT_SCHEMA)
 
 
 def stream_deal_history_features(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.session import work_path
+from dealscope.streaming.commits import read_committed, write_attempt
 from dealscope.sources.tables import table_path
 
 
@@ -43,10 +44,10 @@ def run_order_totals(spark: SparkSession, folder: str, name: str, output: str, c
     """Process every order file available now, then return the current totals."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
     totals = order_totals(feed(spark, folder, name, schema))
-    snapshot = f"{output.rstrip('/')}/snapshot"
+    snapshots = f"{output.rstrip('/')}/snapshots"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot)
+        write_attempt(batch, snapshots, epoch)
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -56,7 +57,7 @@ def run_order_totals(spark: SparkSession, folder: str, name: str, output: str, c
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(snapshot)
+    return read_committed(spark, snapshots, totals.schema, latest_only=True)
 
 
 def stream_order_totals(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

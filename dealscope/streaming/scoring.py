@@ -13,7 +13,8 @@ freezes it to the checkpoint folder:
 Each micro-batch of opportunities is then turned into the 34 inputs as of each
 deal's creation time, using the same as-of operator as the batch jobs (outcome
 history here counts closed deals created strictly earlier), scored, and written
-to a folder per batch id, so a replayed batch overwrites its own output.
+to a new attempt folder of its batch id; readers take one completed attempt
+per batch (see ``streaming.commits``).
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from dealscope.session import freeze, work_path
 from dealscope.sources import registry as R
 from dealscope.sources.model_store import load_models, save_models
 from dealscope.sources.tables import CRM_TABLES, read_table, table_path
+from dealscope.streaming.commits import read_committed, write_attempt
 from dealscope.streaming.order_totals import feed
 
 SCORE_COLUMNS = ("id", "lead_id", "created_date", "stage_name", "Won_Probability", "Predicted_Class", "Predicted_Label")
@@ -110,9 +112,9 @@ def stream_score_new_deals(spark: SparkSession, base: str, output: str | None =
         scored = win_probability(model, rows.select("rank", *FEATURES, "id", "lead_id", "created_date", "stage_name"),
                                  "Won_Probability")
         cls = C.predicted_class("Won_Probability", F.lit(threshold))
-        scored.select("id", "lead_id", "created_date", "stage_name", "Won_Probability",
-                      cls.alias("Predicted_Class"), C.predicted_label(cls).alias("Predicted_Label")) \
-            .write.mode("overwrite").parquet(f"{batches}/batch={epoch}")
+        out = scored.select("id", "lead_id", "created_date", "stage_name", "Won_Probability",
+                            cls.alias("Predicted_Class"), C.predicted_label(cls).alias("Predicted_Label"))
+        write_attempt(out, batches, epoch)
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -121,4 +123,6 @@ def stream_score_new_deals(spark: SparkSession, base: str, output: str | None =
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(batches).select(*SCORE_COLUMNS)
+    schema = ("id bigint, lead_id bigint, created_date timestamp_ntz, stage_name string, "
+              "Won_Probability double, Predicted_Class int, Predicted_Label string")
+    return read_committed(spark, batches, schema)
