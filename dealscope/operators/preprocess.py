@@ -216,12 +216,3 @@ class DesignEstimator(Estimator):
         model.numeric_inputs = [s["feature"] for s in num]
         model.categorical_inputs = [s["feature"] for s in cat]
         return model
-
-
-def vocabulary(model: PipelineModel) -> list[tuple[str, list[str]]]:
-    """(categorical input, its categories in slot order) from a fitted design."""
-    for st in model.stages:
-        if hasattr(st, "labelsArray"):
-            cols = [c[len("__cat__"):] for c in st.getInputCols()]
-            return list(zip(cols, [list(a) for a in st.labelsArray]))
-    return []
