@@ -57,3 +57,18 @@ def test_rank_and_keyed_totals_ignore_partitioning(spark, keys, parts, block):
         earlier = [j for j in order[: position[i]] if keys[j] == k]
         want = (None, None) if k is None else (len(earlier), sum(1 for j in earlier if j % 3 == 0))
         assert got[i] == (position[i], *want)
+
+
+def test_features_do_not_depend_on_shuffle_partitions(spark):
+    from dealscope.plans.features import build_features
+    from oracle import data_dir, rows_of
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(rows_of(build_features(spark, data_dir("odd")).toPandas()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]

@@ -62,3 +62,18 @@ def test_deal_history_restart_keeps_each_deal_once(spark, tmp_path):
     got = run_deal_history(spark, feed, "opp-*", contact, orders, out, ckpt)
     closed = full.where(F.col("stage_name").isin("Closed Won", "Closed Lost")).count()
     assert got.count() == closed == got.select("id").distinct().count()
+
+
+def test_streamed_scoring_scores_every_opportunity_row(spark, tmp_path):
+    from dealscope.plans.deals import with_leads
+    from dealscope.streaming.scoring import stream_score_new_deals
+
+    base = data_dir("sf0.001")
+    got = stream_score_new_deals(spark, base, output=str(tmp_path / "out"))
+    opp = spark.read.parquet(os.path.join(base, "opportunity.parquet"))
+    leads = spark.read.parquet(os.path.join(base, "sales_lead.parquet"))
+    expected = with_leads(opp.select("id", "created_date"), leads).count()
+    assert got.count() == expected
+    assert got.where(F.col("Won_Probability").isNull() | (F.col("Won_Probability") < 0)
+                     | (F.col("Won_Probability") > 1)).count() == 0
+    assert got.where((F.col("Predicted_Class") == 1) != (F.col("Predicted_Label") == "Closed Won")).count() == 0
