@@ -213,7 +213,7 @@ def test_rounding_halves_to_even(spark):
     assert [r[0] for r in df.select(C.round_half_even("x")).collect()] == [round(v * 10000) / 10000 for v in values]
 
 
-def test_classification_report_published_matrix(spark):
+def test_classification_report_known_matrix(spark):
     counts = spark.createDataFrame([("m", 174, 217, 41, 889)], "model_name string, tn long, fp long, fn long, tp long")
     rep = {r["label"]: r for r in M.classification_report(counts, ["model_name"]).collect()}
     assert round(rep["Closed Lost"]["precision"], 4) == 0.8093 and round(rep["Closed Lost"]["recall"], 4) == 0.4450
