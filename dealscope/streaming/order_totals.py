@@ -44,20 +44,30 @@ def run_order_totals(spark: SparkSession, folder: str, name: str, output: str, c
     """Process every order file available now, then return the current totals."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
     totals = order_totals(feed(spark, folder, name, schema))
-    snapshots = f"{output.rstrip('/')}/snapshots"
+    changes = f"{output.rstrip('/')}/changes"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        write_attempt(batch, snapshots, epoch)
+        write_attempt(batch.withColumn("_epoch", F.lit(epoch).cast("long")), changes, epoch)
 
     query = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_committed(spark, snapshots, totals.schema, latest_only=True)
+    return latest_totals(spark, changes, totals.schema)
+
+
+def latest_totals(spark: SparkSession, changes: str, schema) -> DataFrame:
+    """The newest totals of every account among the committed change batches."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    rows = read_committed(spark, changes, StructType(schema.fields + [StructField("_epoch", LongType())]))
+    cols = [c for c in schema.fieldNames() if c != "account_id"]
+    latest = rows.groupBy("account_id").agg(F.max_by(F.struct(*cols), "_epoch").alias("_t"))
+    return latest.select("account_id", *[F.col(f"_t.{c}").alias(c) for c in cols])
 
 
 def stream_order_totals(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
