@@ -28,10 +28,22 @@ _PART = "_rank_part"
 _POS = "_rank_pos"
 
 
+# Target bytes per range partition, judged on the optimizer's size estimate
+# (compressed file sizes for scans, so the in-memory partition is larger).
+TARGET_PARTITION_BYTES = 64 << 20
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Explicit count, else the larger of the shuffle-partition setting and the
+    estimated input size over ``TARGET_PARTITION_BYTES``."""
     if partitions:
         return int(partitions)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    configured = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: keep the configured count
+        return configured
+    return max(configured, -(-size // TARGET_PARTITION_BYTES))
 
 
 def global_rank(
