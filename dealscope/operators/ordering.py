@@ -43,7 +43,9 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available: keep the configured count
         return configured
-    return max(configured, -(-size // TARGET_PARTITION_BYTES))
+    if size >= 1 << 60:  # the optimizer's "unknown" size
+        return configured
+    return int(min(max(configured, -(-size // TARGET_PARTITION_BYTES)), 1 << 20))
 
 
 def global_rank(
