@@ -28,24 +28,15 @@ _PART = "_rank_part"
 _POS = "_rank_pos"
 
 
-# Target bytes per range partition, judged on the optimizer's size estimate
-# (compressed file sizes for scans, so the in-memory partition is larger).
-TARGET_PARTITION_BYTES = 64 << 20
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Explicit count, else the larger of the shuffle-partition setting and the
-    estimated input size over ``TARGET_PARTITION_BYTES``."""
+    """Explicit count, else ``spark.sql.shuffle.partitions``.
+
+    The optimizer's size estimate is not used: without cost statistics a join's
+    estimate is the product of its inputs, far too large to size partitions by.
+    """
     if partitions:
         return int(partitions)
-    configured = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: keep the configured count
-        return configured
-    if size >= 1 << 60:  # the optimizer's "unknown" size
-        return configured
-    return int(min(max(configured, -(-size // TARGET_PARTITION_BYTES)), 1 << 20))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def global_rank(
