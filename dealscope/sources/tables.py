@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 # CRM source tables used to build deal features.
 CRM_TABLES = ("opportunity", "account", "sales_user", "sales_lead", "contact", "purchase_order")
-# Tables read on the evaluation side.
-EVALUATION_TABLES = ("deal_holdout", "holdout_score", "model_registry")
 
 
 def table_path(base: str, name: str) -> str:

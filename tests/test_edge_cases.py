@@ -253,3 +253,18 @@ def test_crm_csv_exports_build_features(spark, tmp_path):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(v)))
+
+
+def test_upload_falls_back_to_default_then_fails(spark, tmp_path):
+    from dealscope.sources.crm_csv import read_upload
+    from dealscope.sources.csv_io import write_csv
+
+    schema = "id bigint, target int"
+    default = str(tmp_path / "default.csv")
+    write_csv(spark.createDataFrame([(1, 1), (2, 0)], schema), default)
+    from pyspark.sql.types import StructType
+
+    got = read_upload(spark, str(tmp_path / "missing.csv"), default, StructType.fromDDL(schema))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (2, 0)]
+    with pytest.raises(FileNotFoundError):
+        read_upload(spark, None, str(tmp_path / "nothing.csv"), StructType.fromDDL(schema))
