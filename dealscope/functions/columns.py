@@ -107,3 +107,10 @@ def round_half_even(x, places: int = 4) -> Column:
     """Round to ``places`` decimals: scale, round halves to even, scale back."""
     scale = float(10 ** places)
     return F.rint(_c(x) * F.lit(scale)) / F.lit(scale)
+
+
+def require_present(col, message: str) -> Column:
+    """Filter condition that is always true but fails the job with ``message``
+    when a row's value is null (used where a missing time would make history
+    lookups meaningless)."""
+    return F.coalesce(F.when(_c(col).isNull(), F.raise_error(F.lit(message))).cast("boolean"), F.lit(True))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.functions import columns as C
 from dealscope.operators.asof import prior_totals, running_totals
 from dealscope.operators.ordering import global_rank, prior_totals_by_keys
 from dealscope.plans.deals import DEAL_ROW_ORDER, closed_deals, deal_rows
@@ -60,7 +61,12 @@ def _event_sums() -> dict:
 
 def with_event_history(deals: DataFrame, contact: DataFrame, purchase_order: DataFrame) -> DataFrame:
     """Add the four contact/order history columns to rows keyed by account_id and created_date."""
-    events = history_events(contact, purchase_order)
+    # A missing creation time (for example unreadable text in an export) fails the
+    # job instead of silently counting no history.
+    deals = deals.where(C.require_present("created_date", "a deal has no created_date"))
+    events = history_events(contact, purchase_order).where(
+        C.require_present("created_date", "a contact or order has no created_date")
+    )
     totals = prior_totals(deals, events, "account_id", "created_date", _event_sums())
     joined = deals.join(totals, ["account_id", "created_date"], "left")
     return joined.withColumns(

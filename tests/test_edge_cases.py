@@ -268,3 +268,13 @@ def test_upload_falls_back_to_default_then_fails(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (2, 0)]
     with pytest.raises(FileNotFoundError):
         read_upload(spark, None, str(tmp_path / "nothing.csv"), StructType.fromDDL(schema))
+
+
+def test_missing_deal_time_fails_history(spark):
+    from dealscope.plans.history import with_event_history
+
+    deals = spark.createDataFrame([(1, 1, None)], "id long, account_id long, created_date timestamp_ntz")
+    contact = spark.createDataFrame([(1, ts(1), True)], "account_id long, created_date timestamp_ntz, is_primary boolean")
+    orders = spark.createDataFrame([(1, ts(1), 5.0)], "account_id long, created_date timestamp_ntz, total_amount double")
+    with pytest.raises(Exception, match="no created_date"):
+        with_event_history(deals, contact, orders).collect()
