@@ -34,8 +34,9 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str], y: str = "y", pred: str = "pred") -> DataFrame:
-    """Per group: n, tp, fp, fn, tn."""
+def confusion_counts(scored: DataFrame, by: Sequence[str], y: str = "y", pred: str = "pred",
+                     extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group: n, tp, fp, fn, tn, plus any ``extra`` aggregates in the same pass."""
     yc, pc = F.col(y), F.col(pred)
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -43,6 +44,7 @@ def confusion_counts(scored: DataFrame, by: Sequence[str], y: str = "y", pred: s
         F.count_if((yc == 0) & (pc == 1)).alias("fp"),
         F.count_if((yc == 1) & (pc == 0)).alias("fn"),
         F.count_if((yc == 0) & (pc == 0)).alias("tn"),
+        *extra,
     )
 
 

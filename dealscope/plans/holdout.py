@@ -51,9 +51,7 @@ def thresholded_scores(spark: SparkSession, base: str) -> DataFrame:
 def holdout_metrics(spark: SparkSession, base: str, with_auc: bool = True) -> DataFrame:
     """Per model: counts, threshold metrics, the threshold used and (optionally) exact AUC."""
     scored = thresholded_scores(spark, base)
-    counts = M.confusion_counts(scored, BY).join(
-        scored.groupBy(*BY).agg(F.max("threshold").alias("decision_threshold")), BY
-    )
+    counts = M.confusion_counts(scored, BY, extra=[F.max("threshold").alias("decision_threshold")])
     out = M.with_rates(counts)
     if with_auc:
         auc = M.roc_auc(scored, BY, tiebreak="deal_id").select(*BY, "auc")
