@@ -45,7 +45,7 @@ class Index:
     """Benchmark items in the latent space.
 
     ``terms`` are the words that carry weight, ``space`` their weighted latent vectors,
-    ``items`` the items' unit vectors.
+    ``items`` the items' unit vectors and ``norms`` their lengths before.
     """
 
     ids: list[int]
@@ -54,6 +54,7 @@ class Index:
     terms: pa.Array
     space: np.ndarray
     items: np.ndarray
+    norms: np.ndarray
 
 
 def _numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
@@ -84,14 +85,13 @@ def document_frequencies(documents: DataFrame, terms: pa.Array) -> tuple[np.ndar
 
 
 def _vectors(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of whole texts, each of length 1."""
+    """TF-IDF vectors of whole texts."""
     offsets, words = plain_words(texts)
     numbers = _numbers(words, terms)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))[numbers >= 0]
     vectors = np.zeros((len(texts), len(terms)), dtype=np.float32)
     np.add.at(vectors, (row, numbers[numbers >= 0]), 1.0)
-    vectors *= weights
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors * weights
 
 
 def latent_space(items: DataFrame, terms: pa.Array, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
@@ -118,7 +118,7 @@ def latent_space(items: DataFrame, terms: pa.Array, weights: np.ndarray, rank: i
     return left[:, :rank][:, sizes[:rank] > 1e-6].astype(np.float32)
 
 
-def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 128, too_common: float = 0.1) -> Index:
+def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 128, too_common: float = 0.02) -> Index:
     """Items without words are left out.  Words in more than ``too_common`` of all documents carry no weight,
     unless an item has no others."""
     rows = benchmark.filter(F.length("text") > 0).orderBy("item_id", "text").toArrow().combine_chunks()
@@ -147,8 +147,8 @@ def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 128, too
         np.zeros((0, space.shape[1]), np.float32),
         *[_vectors(texts.take(pa.array(kept[a:a + 1000])), terms, weights) @ space for a in range(0, len(kept), 1000)],
     ])
-    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
-    return Index(ids, own, answers, terms, space * weights[:, None], items)
+    norms = np.maximum(np.linalg.norm(items, axis=1), 1e-9)
+    return Index(ids, own, answers, terms, space * weights[:, None], items / norms[:, None], norms)
 
 
 def common_subsequence(item: list[str], words: list[str]) -> int:
@@ -174,7 +174,11 @@ def _passages(numbers: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> tu
     row = np.searchsorted(offsets, at, side="right") - 1
     step = first_step[row] + (at - offsets[row]) // STEP
     used, starts = np.unique(step, return_index=True)
-    sums = np.add.reduceat(space[numbers[at]], starts) if len(at) else np.zeros((0, space.shape[1]), np.float32)
+    counts = np.diff(starts, append=len(at))
+    sums = np.zeros((len(used), space.shape[1]), dtype=np.float32)
+    for place in range(int(counts.max(initial=0))):
+        more = np.flatnonzero(counts > place)
+        sums[more] += space[numbers[at[starts[more] + place]]]
     row = row[starts]
     # A passage is a step and those after it in the same text; it begins with a step that has a term.
     vectors = sums.copy()
@@ -186,12 +190,14 @@ def _passages(numbers: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> tu
 
 
 def find_leaks(
-    documents: DataFrame, index: Index, nearness: float = 0.35, covered: float = 0.75, covered_with_answer: float = 0.5
+    documents: DataFrame, index: Index, nearness: float = 0.3, covered: float = 0.75, covered_with_answer: float = 0.5
 ) -> DataFrame:
     """``doc_id, item_id, cosine, covered, has_answer`` of every document and item it contains.
 
-    Every passage of every text is compared with all items.  Null and empty texts
-    contain nothing; repeated rows and items give repeated results.
+    Every passage of every text is compared with all items.  In the cosine, a passage
+    whose vector is shorter than the item's counts as equally long, so one shared word
+    doesn't make a candidate.  Null and empty texts contain nothing; repeated rows and
+    items give repeated results.
     """
     sizes = np.array([len(w) for w in index.words], dtype=np.int64)
 
@@ -202,7 +208,8 @@ def find_leaks(
             best: dict[tuple[int, int], list] = {}
             for start in range(0, len(row), 20_000) if len(sizes) else ():
                 part = vectors[start:start + 20_000]
-                cosines = part @ index.items.T / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+                cosines = part @ index.items.T
+                cosines /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), index.norms)
                 for i, item in zip(*(x.tolist() for x in np.nonzero(cosines >= nearness))):
                     text = int(row[start + i])
                     # The item may begin before the passage and end after it.
