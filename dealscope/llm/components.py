@@ -9,26 +9,25 @@ from dealscope.session import freeze
 
 
 def spread_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give all nodes that ``links`` (``a, b``) connect their smallest label.
+    """Give all nodes that ``links`` (``a, b``) connect one common label, the smallest.
 
-    ``labels`` has ``node, label``; each label is a node of its own group that has
-    itself as label.  Every round takes the neighbours' smallest label and then the
-    label's own label, so long chains shrink quickly.  Only the number of changed
-    rows reaches the driver.
+    ``labels`` has ``node, label``.  Only labels that a link joins to another take part
+    in the rounds.  Each round takes the neighbours' smallest root and then that root's own
+    root, so long chains shrink quickly.  All rounds have the same plan, and only
+    whether anything changed reaches the driver.
     """
-    edges = freeze(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct())
+    name = lambda column: labels.select(F.col("node").alias(column), F.col("label").alias(f"label_{column}"))
+    joined = links.join(name("a"), "a").join(name("b"), "b").filter("label_a <> label_b")
+    ends = F.array(*[F.struct(F.col(f"label_{x}").alias("x"), F.col(f"label_{y}").alias("y")) for x in "ab" for y in "ab"])
+    edges = freeze(joined.select(F.inline(ends)).distinct())
+    roots = edges.filter("x = y").select("x", F.col("y").alias("root"))
     while True:
-        # Whole groups are joined by a link of any member, so labels, not nodes, take the smaller value.
-        near = edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("other")), "b")
-        offers = (
-            near.join(labels.select(F.col("node").alias("a"), "label"), "a")
-            .filter("other < label").groupBy("label").agg(F.min("other").alias("lower"))
+        near = edges.join(roots.withColumnRenamed("x", "y"), "y").groupBy("x").agg(
+            F.min("root").alias("low"), F.max(F.when(F.col("x") == F.col("y"), F.col("root"))).alias("own")
         )
-        lowered = labels.join(offers, "label", "left").select(
-            "node", F.coalesce("lower", "label").alias("label"), F.col("lower").isNotNull().alias("changed")
-        )
-        roots = lowered.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        moved = freeze(lowered.join(roots, "label").select("node", F.col("root").alias("label"), "changed"))
-        labels = moved.select("node", "label")
-        if moved.filter("changed").isEmpty():
-            return labels
+        above = roots.select(F.col("x").alias("low"), "root")
+        moved = freeze(near.join(above, "low").select("x", F.least("low", "root").alias("root"), "own"))
+        roots = moved.select("x", "root")
+        if moved.filter("root <> own").isEmpty():
+            break
+    return freeze(labels.join(roots.withColumnRenamed("x", "label"), "label", "left").select("node", F.coalesce("root", "label").alias("label")))

@@ -16,28 +16,33 @@ N-grams travel as packed arrays, one row for each pair of input batch and bucket
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.components import spread_labels
-from dealscope.llm.packed import bucket_of, pack_rows, unpack_rows
-from dealscope.llm.words import combine, hash_words, shingles, split_words
+from dealscope.llm.packed import bucket_of, pack_rows, unique_rows, unpack_rows
+from dealscope.llm.words import combine, hash_words, ranges, shingles, split_words
 from dealscope.session import freeze
 
 ORDERS = 3
 # Counts above this are all the same to the orders, so a token this common in one batch needs no total.
 COMMON = 64
 PAIRS_AT_ONCE = 1 << 20
+# Enough to tell the n-grams of two texts apart, and a quarter less to move than 64.
+TOKEN_BITS = 48
 
 
 def distinct_shingles(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, and n + 1 offsets."""
     offsets, words = split_words(texts)
     offsets, tokens = shingles(offsets, hash_words(words), k)
+    tokens >>= np.uint64(64 - TOKEN_BITS)
     for a, b in zip(offsets[:-1], offsets[1:]):
         tokens[a:b].sort()
     fresh = np.ones(len(tokens), dtype=bool)
@@ -79,16 +84,19 @@ def _shared_tokens(documents: DataFrame, k: int, buckets: int) -> DataFrame:
             common = np.unique(order[runs])
             known = np.isin(tokens, common) if len(common) else np.zeros(len(tokens), dtype=bool)
             # Common tokens are dealt by node; their own bucket only learns that they are common.
-            bucket = np.where(known, bucket_of(digests[row], buckets), bucket_of(tokens, buckets))
+            home = lambda codes: bucket_of(codes << np.uint64(64 - TOKEN_BITS), buckets)
+            bucket = np.where(known, bucket_of(digests[row], buckets), home(tokens))
             yield pack_rows(
-                np.concatenate([bucket, bucket_of(common, buckets)]),
+                np.concatenate([bucket, home(common)]),
                 node=np.concatenate([digests[row], np.zeros(len(common), dtype=np.int64)]),
                 size=np.concatenate([sizes[row].astype(np.int32) * np.where(known, -1, 1).astype(np.int32), np.zeros(len(common), dtype=np.int32)]),
-                token=np.concatenate([tokens, common]),
+                high=(np.concatenate([tokens, common]) >> np.uint64(16)).astype(np.uint32),
+                low=np.concatenate([tokens, common]).astype(np.uint16),
             )
 
     def count(batches):
-        node, size, token = unpack_rows(batches, node="i8", size="i4", token="u8")
+        node, size, high, low = unpack_rows(batches, node="i8", size="i4", high="u4", low="u2")
+        token = high.astype(np.uint64) << np.uint64(16) | low
         announced, forwarded, plain = token[size == 0], size < 0, size > 0
         out = [(node[forwarded], -size[forwarded], token[forwarded], np.full(forwarded.sum(), COMMON, dtype=np.uint8))]
         node, size, token = node[plain], size[plain], token[plain]
@@ -111,9 +119,11 @@ def _shared_tokens(documents: DataFrame, k: int, buckets: int) -> DataFrame:
         node, size, token, seen = map(np.concatenate, zip(*out))
         yield pack_rows(bucket_of(node, buckets), node=node, size=size, token=token, seen=seen)
 
-    schema = "bucket int, node binary, size binary, token binary"
-    dealt = documents.mapInArrow(deal, schema).repartitionById(buckets, "bucket")
-    return dealt.mapInArrow(count, schema + ", seen binary").repartitionById(buckets, "bucket")
+    dealt = documents.mapInArrow(deal, "bucket int, node binary, size binary, high binary, low binary")
+    counted = dealt.repartitionById(buckets, "bucket").mapInArrow(
+        count, "bucket int, node binary, size binary, token binary, seen binary"
+    )
+    return counted.repartitionById(buckets, "bucket")
 
 
 def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
@@ -154,36 +164,66 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _hub_pairs(nodes: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
-    """Each node with one chosen node among those that have the same first token, for every order."""
-    firsts = nodes.join(labels, "node").select("node", "label", F.posexplode(F.transform("prefixes", lambda p: p[0])).alias("order_no", "token"))
-    rank = F.xxhash64("node", "order_no", F.lit(round_no))
-    hubs = firsts.groupBy("order_no", "token").agg(F.min_by(F.struct("node", "label"), rank).alias("hub"))
-    return (
-        firsts.join(hubs, ["order_no", "token"]).filter(F.col("label") != F.col("hub.label"))
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    """Each node with two chosen nodes of other components that have the same first token, for every order."""
+    firsts = nodes.join(labels, "node").select(
+        "node", "label", F.posexplode(F.transform("prefixes", lambda p: p[0])).alias("order_no", "token")
+    )
+    one, rank = F.struct("node", "label"), F.xxhash64("node", "order_no", F.lit(round_no))
+    hubs = firsts.groupBy("order_no", "token").agg(
+        F.count(F.lit(1)).alias("n"), F.array(F.min_by(one, rank), F.max_by(one, rank)).alias("hubs")
     )
+    paired = firsts.join(hubs.filter("n > 1"), ["order_no", "token"]).select("node", "label", F.explode("hubs").alias("hub"))
+    return paired.filter("label <> hub.label").select(
+        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
+    ).distinct()
+
 
+def _some_at_a_time(rows: np.ndarray, after: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of each of ``rows`` with the ``counts`` positions from ``after`` on."""
+    able = counts > 0
+    rows, after, counts = rows[able], after[able], counts[able]
+    total, start = np.cumsum(counts), 0
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] - counts[start] + PAIRS_AT_ONCE, side="right")))
+        part = slice(start, stop)
+        yield np.repeat(rows[part], counts[part]), ranges(after[part], counts[part])
+        start = stop
 
-def _pairs_between(label: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs with different labels inside each run, some at a time; runs are sorted by label."""
-    left, right, waiting = [], [], 0
-    for a, b in zip(starts.tolist(), ends.tolist()):
-        cuts = [a, *(np.flatnonzero(np.diff(label[a:b])) + a + 1).tolist(), b]
-        for low, high in zip(cuts[:-2], cuts[1:-1]):
-            others = np.arange(high, b)
-            for member in range(low, high):
-                left.append(np.full(len(others), member))
-                right.append(others)
-                waiting += len(others)
-                if waiting >= PAIRS_AT_ONCE:
-                    yield np.concatenate(left), np.concatenate(right)
-                    left, right, waiting = [], [], 0
-    if waiting:
-        yield np.concatenate(left), np.concatenate(right)
 
+def _pairs_between(key: np.ndarray, label: np.ndarray, able: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs with one key, different labels and at least one row that is ``able``.
 
-def _filtered_pairs(nodes: DataFrame, labels: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Pairs ``a, b`` between components that share prefix tokens under every order."""
+    Rows are sorted by key and label.
+    """
+    starts = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
+    new_key = np.flatnonzero(starts)
+    new_label = np.flatnonzero(starts | np.concatenate([[True], label[1:] != label[:-1]])[: len(key)])
+    before = np.concatenate([[0], np.cumsum(able)])
+    places = np.flatnonzero(able)
+
+    def spans(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the able rows before its run's start and before its end."""
+        ends = np.append(begins[1:], len(key))
+        return np.repeat(before[begins], ends - begins), np.repeat(before[ends], ends - begins)
+
+    (key_first, key_last), (own_first, own_last) = spans(new_key), spans(new_label)
+    rows = np.arange(len(key))
+    for some, first, count in (
+        (rows, own_last, key_last - own_last),
+        (rows[~able], key_first[~able], (own_first - key_first)[~able]),
+    ):
+        for left, right in _some_at_a_time(some, first, count):
+            yield left, places[right]
+
+
+def _links_between(nodes: DataFrame, labels: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Similar pairs ``a, b`` that join components, found among those that share prefix tokens under every order.
+
+    Nodes are dealt into tiles, and each pair belongs to the cell of its two tiles.  A
+    cell receives the token set of each of its nodes once, however many pairs it is in.
+    """
+    tiles = math.isqrt(2 * buckets) + 1
+    cells = tiles * (tiles + 1) // 2
 
     def deal(batches):
         for batch in batches:
@@ -196,33 +236,83 @@ def _filtered_pairs(nodes: DataFrame, labels: DataFrame, percent: int, buckets:
             key = combine(tokens, number)
             key = (key & ~np.uint64(3)) | number
             take = lambda name: batch.column(name).to_numpy()[row]
-            yield pack_rows(bucket_of(key, buckets), key=key, node=take("node"), label=take("label"), size=take("size"))
+            yield pack_rows(
+                bucket_of(key, buckets), key=key, **{c: take(c) for c in ("node", "label", "size", "reach")}
+            )
 
     def pair(batches):
-        key, node, label, size = unpack_rows(batches, key="u8", node="i8", label="i8", size="i8")
-        order = np.lexsort((label, key))
-        key, node, label, size = key[order], node[order], label[order], size[order]
-        _, starts, counts = np.unique(key, return_index=True, return_counts=True)
-        ends = starts + counts
-        mixed = label[starts] != label[ends - 1]
-        for left, right in _pairs_between(label, starts[mixed], ends[mixed]):
-            near = np.minimum(size[left], size[right]) * 100 >= np.maximum(size[left], size[right]) * percent
+        key, *columns = unpack_rows(batches, key="u8", size="i8", reach="i8", node="i8", label="i8")
+        order = np.lexsort((columns[-1], key))
+        key, size, reach, node, label = (c[order] for c in (key, *columns))
+        # The smaller of two similar sets is within its own reach.
+        for left, right in _pairs_between(key, label, size <= reach):
+            near = (size[left] <= reach[right]) & (size[right] <= reach[left])
             left, right = left[near], right[near]
             a, b = np.minimum(node[left], node[right]), np.maximum(node[left], node[right])
-            found = np.unique(np.rec.fromarrays([a, b, (key[left] & np.uint64(3)).astype(np.uint8)], names="a,b,order_no"))
-            yield pack_rows(bucket_of(combine(found.a.view(np.uint64), found.b.view(np.uint64)), buckets), a=found.a, b=found.b, order_no=found.order_no)
+            number = (key[left] & np.uint64(3)).astype(np.uint8)
+            one, _ = unique_rows(a, b, number)
+            a, b, number = a[one], b[one], number[one]
+            low, high = np.sort([bucket_of(a, tiles), bucket_of(b, tiles)], axis=0)
+            yield pack_rows(high * (high + 1) // 2 + low, a=a, b=b, order_no=number)
 
     def meet(batches):
+        batches = list(batches)
+        cell = sorted({c for batch in batches for c in batch.column("bucket").to_pylist()})
         a, b, number = unpack_rows(batches, a="i8", b="i8", order_no="u1")
-        found = np.unique(np.rec.fromarrays([a, b, number], names="a,b,order_no"))
-        pairs, times = np.unique(np.rec.fromarrays([found.a, found.b], names="a,b"), return_counts=True)
-        pairs = pairs[times == ORDERS]
-        yield pa.RecordBatch.from_pydict({"a": pa.array(pairs["a"]), "b": pa.array(pairs["b"])})
-
-    shown = nodes.join(labels, "node").select("node", "label", "size", "prefixes")
-    dealt = shown.mapInArrow(deal, "bucket int, key binary, node binary, label binary, size binary")
+        one, _ = unique_rows(a, b, number)
+        a, b = a[one], b[one]
+        one, times = unique_rows(a, b)
+        a, b = a[one[times == ORDERS]], b[one[times == ORDERS]]
+        if len(a):
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array(cell, pa.int32()), "a": [a.tobytes()], "b": [b.tobytes()],
+                "nodes": pa.array([np.union1d(a, b)], pa.list_(pa.int64())),
+            })
+
+    def verify(batches):
+        pairs, sets = [], []
+        for batch in batches:
+            known = batch.column("node").is_valid()
+            pairs += batch.filter(pc.invert(known)).select(["a", "b"]).to_pylist()
+            sets.append(batch.filter(known))
+        if not pairs:
+            return
+        a, b = (np.frombuffer(pairs[0][c], np.int64) for c in "ab")
+        members = pa.Table.from_batches(sets).sort_by("node").combine_chunks()
+        names, sizes, labels = (members[c].to_numpy() for c in ("node", "size", "label"))
+        lengths = pc.list_value_length(members["tokens"]).to_numpy().astype(np.int64)
+        tokens = pc.list_flatten(members["tokens"]).to_numpy()
+        vocabulary, flat = np.unique(tokens, return_inverse=True)
+        begins = np.cumsum(lengths) - lengths
+        marked = np.zeros(len(vocabulary), dtype=np.int64)
+        left, right = np.searchsorted(names, a), np.searchsorted(names, b)
+        # Pairs are sorted by their first node: mark its tokens, then count the marks of all partners.
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(left)) + 1, [len(left)]])
+        kept = []
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            own, others = left[first], right[first:last]
+            mine = flat[begins[own]:begins[own] + lengths[own]]
+            marked[mine] = 1
+            at = ranges(begins[others], lengths[others])
+            both = np.add.reduceat(marked[flat[at]], np.cumsum(lengths[others]) - lengths[others])
+            marked[mine] = 0
+            kept.append(both * 100 >= (sizes[own] + sizes[others] - both) * percent)
+        kept = np.concatenate(kept)
+        # One link between two components is enough.
+        one, _ = unique_rows(labels[left[kept]], labels[right[kept]])
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a[kept][one]), "b": pa.array(b[kept][one])})
+
+    # The intersection is at most the shared tokens s, so a partner's size is at most s + s / t - size.
+    shared = F.size("tokens").cast("long")
+    reach = shared + F.floor(shared * 100 / percent) - F.col("size")
+    labelled = nodes.join(labels, "node")
+    shown = labelled.select("node", "label", "size", reach.alias("reach"), "prefixes")
+    dealt = shown.mapInArrow(deal, "bucket int, key binary, node binary, label binary, size binary, reach binary")
     paired = dealt.repartitionById(buckets, "bucket").mapInArrow(pair, "bucket int, a binary, b binary, order_no binary")
-    return paired.repartitionById(buckets, "bucket").mapInArrow(meet, "a long, b long")
+    pairs = freeze(paired.repartitionById(cells, "bucket").mapInArrow(meet, "bucket int, a binary, b binary, nodes array<bigint>"))
+    wanted = pairs.select("bucket", F.explode("nodes").alias("node")).join(labelled.select("node", "label", "size", "tokens"), "node")
+    both = pairs.select("bucket", "a", "b").unionByName(wanted, allowMissingColumns=True)
+    return both.repartitionById(cells, "bucket").mapInArrow(verify, "a long, b long")
 
 
 def duplicate_components(
@@ -234,7 +324,7 @@ def duplicate_components(
     similarity of ``percent`` / 100 or more; a component is what links connect, named
     by its smallest id.  A text with fewer than ``k`` words has its whole word sequence
     as only shingle; a null text or one without words links with nothing.  Shingles
-    and sets are compared by 64-bit codes.  Rows that repeat an id are documents of
+    are compared by 48-bit codes and whole sets by 64-bit codes.  Rows that repeat an id are documents of
     their own; a null id never names a component that has another id.
     """
     spark = documents.sparkSession
@@ -254,7 +344,7 @@ def duplicate_components(
     labels = nodes.select("node", F.col("node").alias("label"))
     for round_no in range(2):
         labels = spread_labels(labels, _similar(_hub_pairs(nodes, labels, round_no), nodes, percent))
-    labels = spread_labels(labels, _similar(_filtered_pairs(nodes, labels, percent, buckets), nodes, percent))
+    labels = spread_labels(labels, _links_between(nodes, labels, percent, buckets))
     grouped = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     names = grouped.filter("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "label", "left")

@@ -36,3 +36,15 @@ def unpack_rows(batches: Iterator[pa.RecordBatch], **kinds: str) -> list[np.ndar
         for name, kind in kinds.items():
             parts[name] += [np.frombuffer(x.as_buffer(), dtype=kind) for x in batch.column(name)]
     return [np.concatenate([np.empty(0, kind), *parts[name]]) for name, kind in kinds.items()]
+
+
+def unique_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position for each distinct row, in the rows' order, and how often the row occurs."""
+    order = np.lexsort(columns[::-1])
+    fresh = np.zeros(len(order), dtype=bool)
+    fresh[:1] = True
+    for column in columns:
+        sorted_column = column[order]
+        fresh[1:] |= sorted_column[1:] != sorted_column[:-1]
+    starts = np.flatnonzero(fresh)
+    return order[starts], np.diff(starts, append=len(order))
