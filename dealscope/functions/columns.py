@@ -16,7 +16,7 @@ LOST_STAGE = "Closed Lost"
 CLASS_LABELS = ("Closed Lost", "Closed Won")
 
 # Text hire dates are accepted only in these two shapes.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _c(col) -> Column:
@@ -64,7 +64,8 @@ def elapsed_days(start, end) -> Column:
     Null when either side is null.  Works on zone-less timestamps, so the session
     time zone does not matter.
     """
-    diff = F.timestamp_diff("DAY", _c(start), _c(end))
+    zoneless = lambda c: _c(c).cast("timestamp_ntz")
+    diff = F.extract(F.lit("DAY"), zoneless(end) - zoneless(start))
     return F.when(diff < 0, F.lit(0).cast("long")).otherwise(diff.cast("long"))
 
 

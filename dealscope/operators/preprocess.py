@@ -194,7 +194,9 @@ class DesignEstimator(Estimator):
                 exprs.append(f"CAST(0.0 AS DOUBLE) AS {_q('__num__' + s['feature'])}")
         for s in cat:
             exprs.append(
-                f"coalesce(CAST({_q(s['feature'])} AS STRING), {_sql_string(s['fill_value'])}) AS {_q('__cat__' + s['feature'])}"
+                # Slots need names, so each value gets a leading sign: the empty text is a value too.
+                f"concat('=', coalesce(CAST({_q(s['feature'])} AS STRING), {_sql_string(s['fill_value'])})) "
+                f"AS {_q('__cat__' + s['feature'])}"
             )
         stages = []
         select = ", ".join(["*"] + exprs)

@@ -21,7 +21,7 @@ from dealscope.operators import metrics as M
 from dealscope.session import work_path
 from dealscope.sources import registry as R
 from dealscope.sources.csv_io import write_csv
-from dealscope.sources.tables import read_table
+from dealscope.sources.tables import read_registry, read_table
 
 log = logging.getLogger(__name__)
 
@@ -199,7 +199,7 @@ def run_registry_results(spark: SparkSession, base: str, path: str | None = None
     """One row per run and saved results entry, fields copied as they are."""
     from dealscope.sources.run_record import read_runs
 
-    registry = read_runs(spark, path) if path else read_table(spark, base, "model_registry")
+    registry = read_runs(spark, path) if path else read_registry(spark, base)
     entries = R.result_entries(registry)
     return entries.select(
         "run_id", "trained_at", "position", "model_name", "decision_threshold",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.session import work_path
+from dealscope.session import is_folder, work_path
 from dealscope.streaming.commits import read_committed, write_attempt
 from dealscope.sources.tables import table_path
 
@@ -33,11 +33,14 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 
 def feed(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files called ``name`` in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    """A file stream of a table: the folder ``name`` in ``folder``, or the Parquet files of that name."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_order_totals(spark: SparkSession, folder: str, name: str, output: str, checkpoint: str) -> DataFrame:
