@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.words import split_words
+from dealscope.llm.words import in_parts, split_words
 
 STEP = 16
 PASSAGE_STEPS = 2
@@ -67,7 +67,7 @@ def document_frequencies(documents: DataFrame, terms: pa.Array) -> tuple[np.ndar
 
     def count(batches):
         seen, total = np.zeros(len(terms), dtype=np.int64), 0
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, words = plain_words(batch.column("text"))
             numbers = _numbers(words, terms)
             row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[numbers >= 0]
@@ -202,7 +202,7 @@ def find_leaks(
     sizes = np.array([len(w) for w in index.words], dtype=np.int64)
 
     def search(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, words = plain_words(batch.column("text"))
             row, first, vectors = _passages(_numbers(words, index.terms), offsets, index.space)
             best: dict[tuple[int, int], list] = {}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.words import combine, hash_words, split_words
+from dealscope.llm.words import combine, hash_words, in_parts, split_words
 from dealscope.operators.ordering import global_rank
 from dealscope.session import freeze
 
@@ -44,7 +44,7 @@ def log_ratios(documents: DataFrame, target_ids: np.ndarray) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros((2, 2, 1 << BITS), dtype=np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, cells = _cells(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             wanted = np.repeat(np.isin(ids, target_ids), np.diff(offsets))
@@ -86,7 +86,7 @@ def importance_weights(documents: DataFrame, ratios: np.ndarray, words_each: flo
     ratios = ratios.astype(np.float32)
 
     def weigh(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, cells = _cells(batch.column("text"))
             total = np.concatenate([[0.0], np.cumsum(sum(r[c] for r, c in zip(ratios, cells)), dtype=np.float64)])
             lengths = np.diff(offsets)

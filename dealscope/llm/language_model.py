@@ -207,7 +207,7 @@ def learn_weights(documents: DataFrame, unigrams: Unigrams, buckets: int, rounds
         parts *= (n / np.maximum(parts.sum(axis=1), 1e-300))[:, None]
         total = np.column_stack([np.bincount(level, weights=p, minlength=CONTEXT_BUCKETS) for p in parts.T])
         # One token's worth of the present weights keeps a bucket without data as it is.
-        total += weights
+        total = total + weights
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from dealscope.session import freeze
 
+# The part of a budget left to the exact step, in lengths of the longest document.
+GAP = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -66,8 +68,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     elif budget <= 0:
         taken = np.zeros_like(counts)
     else:
-        longest = int(lengths[-1])
-        share = max(0, budget - longest) / total
+        # Rounding alone leaves up to one longest document; a wider gap has more ways to be closed.
+        share = max(0, budget - GAP * int(lengths[-1])) / total
         taken = np.minimum(counts, np.diff(np.floor(share * np.cumsum(counts)), prepend=0.0).astype(np.int64))
         gap = budget - int((lengths * taken).sum())
         taken += _knapsack(lengths, counts - taken, gap)

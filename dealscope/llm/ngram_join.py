@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.components import spread_labels
 from dealscope.llm.packed import bucket_of, pack_rows, unique_rows, unpack_rows
-from dealscope.llm.words import combine, hash_words, ranges, shingles, split_words
+from dealscope.llm.words import combine, hash_words, in_parts, ranges, shingles, split_words
 from dealscope.session import freeze
 
 ORDERS = 3
 # Counts above this are all the same to the orders, so a token this common in one batch needs no total.
 COMMON = 64
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 # Enough to tell the n-grams of two texts apart, and a quarter less to move than 64.
 TOKEN_BITS = 48
 
@@ -67,7 +67,7 @@ def _shared_tokens(documents: DataFrame, k: int, buckets: int) -> DataFrame:
     """Packed ``node, size, token, seen`` for every token that several nodes have; ``seen`` stops at ``COMMON``."""
 
     def deal(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, tokens = distinct_shingles(batch.column("text"), k)
             nodes, first = np.unique(set_digests(offsets, tokens), return_index=True)
             sizes = np.diff(offsets)
@@ -195,9 +195,9 @@ def _pairs_between(key: np.ndarray, label: np.ndarray, able: np.ndarray) -> Iter
 
     Rows are sorted by key and label.
     """
-    starts = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
+    starts = np.concatenate([[True], key[1:] != key[:-1]])
     new_key = np.flatnonzero(starts)
-    new_label = np.flatnonzero(starts | np.concatenate([[True], label[1:] != label[:-1]])[: len(key)])
+    new_label = np.flatnonzero(starts | np.concatenate([[True], label[1:] != label[:-1]]))
     before = np.concatenate([[0], np.cumsum(able)])
     places = np.flatnonzero(able)
 
@@ -242,6 +242,8 @@ def _links_between(nodes: DataFrame, labels: DataFrame, percent: int, buckets: i
 
     def pair(batches):
         key, *columns = unpack_rows(batches, key="u8", size="i8", reach="i8", node="i8", label="i8")
+        if len(key) == 0:
+            return
         order = np.lexsort((columns[-1], key))
         key, size, reach, node, label = (c[order] for c in (key, *columns))
         # The smaller of two similar sets is within its own reach.
@@ -332,7 +334,7 @@ def duplicate_components(
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def describe(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             offsets, tokens = distinct_shingles(batch.column("text"), k)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_digests(offsets, tokens))],

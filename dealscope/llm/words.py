@@ -6,6 +6,8 @@ the letters A-Z in lower case.  A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,6 +17,21 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``text_bytes`` of ``text``, or one row.
+
+    Word arrays take many times the room of their text, so this bounds a task's memory.
+    """
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = int(total[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(total, before + text_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All words of a batch in one array, and where each text's words start (n + 1 offsets)."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
