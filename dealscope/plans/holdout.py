@@ -88,9 +88,8 @@ def majority_baseline(spark: SparkSession, base: str) -> DataFrame:
     share = holdout.agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.col("target").cast("double")).alias("_mean")
     ).select("rows", F.greatest(F.col("_mean"), F.lit(1.0) - F.col("_mean")).alias("majority_share"))
-    board = M.rank_models(holdout_metrics(spark, base, with_auc=False), ["accuracy", "f1"])
     # The leaderboard has one row per model; only its top row comes back.
-    top = board.where(F.col("rank") == 1).select("model_name", "accuracy").first()
+    top = winner(spark, base).first()
     name = top["model_name"] if top else None
     acc = float(top["accuracy"]) if top else None
     return share.select(
@@ -442,14 +441,16 @@ SELECT model_name, accuracy, f1, auc FROM full_met
 ORDER BY accuracy DESC, f1 DESC, auc DESC NULLS LAST, model_name LIMIT 1
 """
 
-MAJORITY_BASELINE_SQL = HOLDOUT_SQL + """
-, share AS (SELECT count(*) AS rows, greatest(avg(target), 1 - avg(target)) AS majority_share FROM deal_holdout),
-top AS (SELECT model_name, accuracy FROM met ORDER BY accuracy DESC, f1 DESC, model_name LIMIT 1)
-SELECT CAST(rows AS BIGINT) AS rows, majority_share, top.model_name AS winner, top.accuracy AS winner_accuracy,
-       top.accuracy - majority_share AS gain
-FROM share LEFT JOIN top ON TRUE
+MAJORITY_BASELINE_SQL = f"""
+WITH top AS ({WINNER_SQL}),
+     share AS (SELECT count(*) AS n, avg(target) AS mean FROM deal_holdout)
+SELECT n AS rows, greatest(mean, 1 - mean) AS majority_share, (SELECT model_name FROM top) AS winner,
+       (SELECT accuracy FROM top) AS winner_accuracy,
+       (SELECT accuracy FROM top) - greatest(mean, 1 - mean) AS gain
+FROM share
 """
 
+
 ROUNDED_LEADERBOARD_SQL = HOLDOUT_SQL + """
 SELECT model_name, CAST(row_number() OVER (ORDER BY accuracy DESC, f1 DESC, auc DESC NULLS LAST, model_name) AS INTEGER) AS rank,
        round_even(accuracy * 10000, 0) / 10000 AS accuracy, round_even(auc * 10000, 0) / 10000 AS auc,
