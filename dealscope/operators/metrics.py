@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dealscope.functions.columns import CLASS_LABELS
-from dealscope.operators.ordering import global_rank
+from dealscope.operators.ordering import totals_below
 
 # Candidate decision thresholds: 0.2 + i*d for i = 0..61 with d = (0.2 + 0.01) - 0.2,
 # evaluated in double precision, so the values drift slightly above two decimals.
@@ -66,36 +66,24 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(rate_columns())
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], y: str = "y", p: str = "p", tiebreak: str | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str], y: str = "y", p: str = "p") -> DataFrame:
     """Exact ROC AUC per group: share of (positive, negative) pairs ranked correctly,
     ties counting one half; null when a group lacks a class.
 
-    Rows are ranked once over (group, score, tiebreak) with :func:`global_rank`;
-    the mid-rank of each tied score gives the Mann-Whitney statistic.  The
-    tiebreak (a unique row key) lets the range partitioner split heavy ties.
+    Rows are counted by score first, so only distinct scores are put in order.
     """
     by = list(by)
-    order = [*by, p] + ([tiebreak] if tiebreak else [])
-    ranked = global_rank(scored.select(*by, y, p, *([tiebreak] if tiebreak else [])), order, name="_r")
-    starts = ranked.groupBy(*by).agg(
-        F.min("_r").alias("_start"),
-        F.count_if(F.col(y) == 1).alias("positives"),
-        F.count_if(F.col(y) == 0).alias("negatives"),
-    )
-    ties = ranked.groupBy(*by, p).agg(
-        F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_cnt"), F.count_if(F.col(y) == 1).alias("_pos")
+    counted = scored.groupBy(*by, p).agg(
+        F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) == 0).alias("_neg")
     )
-    joined = ties.join(starts, by)
-    midrank = F.col("_first") - F.col("_start") + (F.col("_cnt") + F.lit(1.0)) / F.lit(2.0)
-    sums = joined.groupBy(*by).agg(
-        F.sum(F.col("_pos").cast("double") * midrank).alias("_rank_sum"),
-        F.first("positives").alias("positives"),
-        F.first("negatives").alias("negatives"),
+    below = totals_below(counted, by, p, "_neg", "_below")
+    right = F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / F.lit(2.0))
+    sums = below.groupBy(*by).agg(
+        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"), F.sum(right).alias("_right")
     )
     pos, neg = F.col("positives").cast("double"), F.col("negatives").cast("double")
-    auc = (F.col("_rank_sum") - pos * (pos + F.lit(1.0)) / F.lit(2.0)) / (pos * neg)
     return sums.select(
-        *by, "positives", "negatives", F.when((pos > 0) & (neg > 0), auc).alias("auc")
+        *by, "positives", "negatives", F.when((pos > 0) & (neg > 0), F.col("_right") / (pos * neg)).alias("auc")
     )
 
 

@@ -132,6 +132,15 @@ def prior_key_totals(
     )
 
 
+def totals_below(counted: DataFrame, by: Sequence[str], value: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the same group with a smaller ``value``.
+
+    ``counted`` has one row for each group and value, so repeated values cost nothing here.
+    """
+    ranked = global_rank(counted, [*by, value], name="_r")
+    return prior_key_totals(ranked, list(by), "_r", amount, "_n", name).drop("_r", "_n")
+
+
 def prior_totals_by_keys(df: DataFrame, keys, rank: str, value: str, block_rows: int = 1 << 20) -> DataFrame:
     """:func:`prior_key_totals` for several key columns in one pass.
 

@@ -10,9 +10,8 @@ of built-in, persistable stages:
   has a slot and an unseen value encodes as all zeros,
 * a ``VectorAssembler``: scaled numerics first, then the one-hot blocks.
 
-Medians are exact: the non-null values of all numeric inputs are ranked once
-with ``global_rank`` (range partitioning, so no input or hot value is gathered
-into one task), and the one or two middle values are read by rank.  MLlib's
+Medians are exact: a sketch brackets each one, and only the distinct values inside
+the brackets are put in order.  MLlib's
 ``Imputer`` and ``StandardScaler`` are not used: the first does not interpolate
 even-sized medians and the second uses the sample, not population, spread.
 """
@@ -26,7 +25,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.operators.ordering import global_rank
+from dealscope.operators.ordering import totals_below
 
 FEATURES_COL = "features"
 
@@ -36,45 +35,57 @@ def _clean_double(col: str) -> Column:
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
 
 
-def _long_numeric(df: DataFrame, cols: Sequence[str], tiebreak: str) -> DataFrame:
+def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cells = F.array(*[
         F.struct(F.lit(i).alias("_fi"), _clean_double(c).alias("value")) for i, c in enumerate(cols)
     ])
-    return df.select(F.col(tiebreak).alias("_tb"), F.inline(cells))
+    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], tiebreak: str) -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per numeric input (``_fi`` = position in ``cols``): non-null count and exact median,
-    the mean of the two middle values for an even count.  ``tiebreak`` is a unique
-    row key that lets heavy repeated values spread over partitions."""
-    long = _long_numeric(df, cols, tiebreak).where(F.col("value").isNotNull())
-    ranked = global_rank(long, ["_fi", "value", "_tb"], name="_r")
-    per = ranked.groupBy("_fi").agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("nonnull"))
-    pos = F.col("_r") - F.col("_start")
-    lo = F.floor((F.col("nonnull") - 1) / 2)
-    hi = F.ceil((F.col("nonnull") - 1) / 2)
-    # ``per`` has one row per input column.
-    mids = ranked.join(F.broadcast(per), "_fi").where((pos == lo) | (pos == hi))
-    return mids.groupBy("_fi", "nonnull").agg(F.avg("value").alias("median"))
+    the mean of the two middle values for an even count.
+
+    A sketch brackets each median; its rank error is a tenth of the bracket's half
+    width.  Values below the bracket are only counted, and those inside are counted by
+    value before they are put in order.
+    """
+    long = _long_numeric(df, cols)
+    ends = F.percentile_approx("value", F.array(F.lit(0.499), F.lit(0.501)), F.lit(10_000))
+    # One row per input column.
+    brackets = F.broadcast(long.groupBy("_fi").agg(F.count(F.lit(1)).alias("nonnull"), ends.alias("_ends")))
+    near = long.join(brackets, "_fi").where(F.col("value") <= F.col("_ends")[1])
+    inside = F.when(F.col("value") >= F.col("_ends")[0], F.col("value"))
+    counted = near.groupBy("_fi", "nonnull", inside.alias("value")).agg(F.count(F.lit(1)).alias("_c"))
+    placed = totals_below(counted, ["_fi"], "value", "_c", "_below")
+    at = lambda place: F.max(
+        F.when((F.col("_below") <= place) & (place < F.col("_below") + F.col("_c")), F.col("value"))
+    )
+    lower, upper = F.floor((F.col("nonnull") - 1) / 2), F.ceil((F.col("nonnull") - 1) / 2)
+    return placed.groupBy("_fi", "nonnull").agg(((at(lower) + at(upper)) / 2).alias("median"))
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Per numeric input: a median within rank error 1/accuracy, from one
     mergeable sketch per input (``percentile_approx``)."""
-    long = _long_numeric(df.withColumn("_k", F.lit(0)), cols, "_k").where(F.col("value").isNotNull())
-    return long.groupBy("_fi").agg(
+    return _long_numeric(df, cols).groupBy("_fi").agg(
         F.count(F.lit(1)).alias("nonnull"),
         F.percentile_approx("value", 0.5, accuracy).alias("median"),
     )
 
 
-def numeric_fill_stats(df: DataFrame, cols: Sequence[str], tiebreak: str, exact: bool = True) -> list[dict]:
+def filled_inputs(df: DataFrame, cols: Sequence[str]) -> int:
+    """How many of the numeric inputs have any value, and so a place in the design vector."""
+    return sum(n > 0 for n in df.agg(F.lit(0), *[F.count(_clean_double(c)) for c in cols]).first())
+
+
+def numeric_fill_stats(df: DataFrame, cols: Sequence[str], exact: bool = True) -> list[dict]:
     """For each numeric input, in order: feature, nulls, median, and the mean and
     population spread after filling nulls with the median (None for all-null inputs)."""
     cols = list(cols)
     if not cols:
         return []
-    meds = (exact_medians(df, cols, tiebreak) if exact else approx_medians(df, cols)).collect()
+    meds = (exact_medians(df, cols) if exact else approx_medians(df, cols)).collect()
     median = {r["_fi"]: r["median"] for r in meds}
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
@@ -164,23 +175,22 @@ class DesignEstimator(Estimator):
 
     ``numeric`` and ``categorical`` list input columns in design order.  Numeric
     inputs without any non-null value and categorical inputs without any value
-    are left out, as are their slots.  ``tiebreak`` names a unique row key used
-    for the exact medians; ``exact_median=False`` uses a sketch instead.
+    are left out, as are their slots.  ``exact_median=False`` takes the
+    medians from a sketch instead.
     """
 
-    def __init__(self, numeric: Sequence[str], categorical: Sequence[str], tiebreak: str = "id",
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str],
                  exact_median: bool = True, output_col: str = FEATURES_COL):
         super().__init__()
         self.numeric = list(numeric)
         self.categorical = list(categorical)
-        self.tiebreak = tiebreak
         self.exact_median = exact_median
         self.output_col = output_col
         self.numeric_stats: list[dict] = []
         self.categorical_stats: list[dict] = []
 
     def _fit(self, df: DataFrame) -> PipelineModel:
-        self.numeric_stats = numeric_fill_stats(df, self.numeric, self.tiebreak, self.exact_median)
+        self.numeric_stats = numeric_fill_stats(df, self.numeric, self.exact_median)
         self.categorical_stats = mode_fill_stats(df, self.categorical)
         num = [s for s in self.numeric_stats if s["median"] is not None]
         cat = [s for s in self.categorical_stats if s["fill_value"] is not None]

@@ -54,7 +54,7 @@ def holdout_metrics(spark: SparkSession, base: str, with_auc: bool = True) -> Da
     counts = M.confusion_counts(scored, BY, extra=[F.max("threshold").alias("decision_threshold")])
     out = M.with_rates(counts)
     if with_auc:
-        auc = M.roc_auc(scored, BY, tiebreak="deal_id").select(*BY, "auc")
+        auc = M.roc_auc(scored, BY).select(*BY, "auc")
         out = out.join(auc, BY, "left")
     return out
 
@@ -118,7 +118,7 @@ def binary_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     """Exact ROC AUC of each model's saved scores."""
-    return M.roc_auc(holdout_scores(spark, base), BY, tiebreak="deal_id").select(
+    return M.roc_auc(holdout_scores(spark, base), BY).select(
         "model_name", F.col("positives").cast("long"), F.col("negatives").cast("long"), "auc"
     )
 

@@ -140,7 +140,7 @@ def test_imputation_and_scaling(spark):
     df = spark.createDataFrame(
         [(1, 1.0, "b"), (2, 2.0, "b"), (3, 3.0, "a"), (4, 4.0, "a"), (5, None, None)], "id long, x double, c string"
     )
-    (stats,) = numeric_fill_stats(df, ["x"], "id")
+    (stats,) = numeric_fill_stats(df, ["x"])
     assert stats["median"] == 2.5 and stats["mean"] == pytest.approx(2.5)
     assert stats["sd"] == pytest.approx(math.sqrt(1.25 * 4 / 5))
     (mode,) = mode_fill_stats(df, ["c"])
@@ -188,7 +188,7 @@ def test_auc_matches_pairs(spark):
     neg = [p for _, y, p in rows if y == 0]
     pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     df = _scored(spark, rows).withColumn("k", F.monotonically_increasing_id())
-    assert M.roc_auc(df, ["model_name"], tiebreak="k").first()["auc"] == pytest.approx(pairs, abs=1e-12)
+    assert M.roc_auc(df, ["model_name"]).first()["auc"] == pytest.approx(pairs, abs=1e-12)
     approx = M.approx_roc_auc(df, ["model_name"], bins=16).first()["auc"]
     assert abs(approx - pairs) <= 0.005
 
@@ -255,6 +255,51 @@ def test_crm_csv_exports_build_features(spark, tmp_path):
             assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(v)))
 
 
+def test_csv_exports_with_text_ids_and_null_tokens(spark, tmp_path):
+    from dealscope.plans.features import feature_table
+    from dealscope.sources.crm_csv import read_crm_csvs
+
+    # Exports made up for the test.
+    files = {
+        "opportunity": "id,account_id,owner_id,stage_name,amount,lead_source,created_date\n"
+                       "006A,001X,005U,Closed Won,10,NA,02/01/2024\n006B,001X,005U,Closed Lost,NaN,Web,03/01/2024\n",
+        "account": "id,type,industry,annual_revenue\n001X,Customer,N/A,99\n",
+        "user": "id,role,hire_date\n005U,Rep,2023-12-31\n",
+        "lead": "id,converted_opportunity_id,lead_source,created_date\n00Q1,006B,Event,01/01/2024\n",
+        "contact": "account_id,created_date,is_primary\n001X,01/01/2024,true\n",
+        "order": "account_id,created_date,total_amount\n001X,02/01/2024,5\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    first, second = feature_table(read_crm_csvs(spark, str(tmp_path), timestamp_format="dd/MM/yyyy")).orderBy("rank").collect()
+    assert (first["id"], first["lead_source"], first["account_type"], first["industry"]) == ("006A", None, "Customer", None)
+    assert (first["amount"], first["owner_tenure_days"], first["prior_contact_count"], first["prior_order_count"]) == (10.0, 2, 1, 0)
+    assert (second["id"], second["amount"], second["lead_source_from_lead"], second["lead_age_days"]) == ("006B", None, "Event", 2)
+    assert (second["prior_order_count"], second["prior_account_opps"], second["prior_owner_opps"]) == (1, 1, 1)
+
+
+def test_csv_ids_written_as_decimals_are_whole_numbers(spark, tmp_path):
+    from dealscope.sources.crm_csv import FILES, SCHEMAS, read_crm_csvs
+
+    for name, file in FILES.items():
+        (tmp_path / file).write_text(",".join(SCHEMAS[name].fieldNames()) + "\n12.0\n")
+    tables = read_crm_csvs(spark, str(tmp_path))
+    assert [tables[t].first()[0] for t in FILES] == [12] * 6
+
+
+def test_exact_medians_match_a_sort(spark):
+    import random
+    import statistics
+
+    from dealscope.operators.preprocess import exact_medians
+
+    draw = random.Random(3)
+    rows = [(draw.random(), float(draw.randrange(3)), draw.choice([None, 1.0, 2.0]) if i else 7.0) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {r["_fi"]: r["median"] for r in exact_medians(df, ["a", "b", "c"]).collect()}
+    assert got == {i: statistics.median(r[i] for r in rows if r[i] is not None) for i in range(3)}
+
+
 def test_upload_falls_back_to_default_then_fails(spark, tmp_path):
     from dealscope.sources.crm_csv import read_upload
     from dealscope.sources.csv_io import write_csv

@@ -59,6 +59,16 @@ def test_missing_run_record_reads_as_empty(spark, tmp_path):
     assert read_runs(spark, str(bad)).count() == 0
 
 
+def test_exported_test_rows_evaluate_with_all_saved_models(spark, trained):
+    out, board = trained
+    again = scoring.evaluate_models(spark, "", store=f"{out}/models", upload_csv=f"{out}/test_data.csv", run=f"{out}/run").collect()
+    trained_on = {r["model_name"]: r for r in board}
+    assert {r["model_name"] for r in again} == set(MODEL_NAMES)
+    for r in again:
+        assert r["accuracy"] == pytest.approx(trained_on[r["model_name"]]["accuracy"], abs=1e-9)
+        assert r["auc"] == pytest.approx(trained_on[r["model_name"]]["auc"], abs=1e-6)
+
+
 def test_evaluate_skips_missing_and_broken_models(spark, trained, tmp_path):
     import shutil
 
