@@ -47,6 +47,16 @@ def parse_local_timestamp(text) -> Column:
     return F.when(t.rlike(_DATE_TEXT), t.try_cast("timestamp_ntz"))
 
 
+def parse_zoneless(text, pattern: str) -> Column:
+    """Parse text in the given datetime pattern as a zone-less timestamp, null where it doesn't fit.
+
+    The text is read as UTC and counted from 1970, so the session time zone can't move it.
+    """
+    instant = F.try_to_timestamp(F.concat(_c(text), F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def clipped_log(x) -> Column:
     """ln(1 + max(x, 0)); null stays null."""
     v = _c(x).cast("double")

@@ -39,7 +39,7 @@ from dealscope.streaming.order_totals import feed
 SCORE_COLUMNS = ("id", "lead_id", "created_date", "stage_name", "Won_Probability", "Predicted_Class", "Predicted_Label")
 
 
-def _history_inputs(tables: dict[str, DataFrame]):
+def history_inputs(tables: dict[str, DataFrame]):
     events = freeze(
         history_events(tables["contact"], tables["purchase_order"])
         .where(F.col("account_id").isNotNull())
@@ -99,7 +99,7 @@ def stream_score_new_deals(spark: SparkSession, base: str, output: str | None =
     model = load_models(spark, store, [model_name])[0][model_name]
     row = R.model_thresholds(registry).where(F.col("model_name") == model_name).first()
     threshold = float(row["threshold"]) if row is not None and row["threshold"] is not None else R.DEFAULT_THRESHOLD
-    events, outcomes, g = _history_inputs(tables)
+    events, outcomes, g = history_inputs(tables)
 
     path = table_path(base, "opportunity")
     folder, name = path.rsplit("/", 1)
