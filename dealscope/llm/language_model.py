@@ -1,14 +1,14 @@
 """Language-model scores by deleted interpolation.
 
 The probability of a word after another mixes three estimates: how often it
-followed that word, how often its class of words occurs at all, and a uniform
+followed that word, how often it occurs at all, and a uniform
 share.  How far to trust each depends on how often the context was seen, so contexts
 fall into buckets by frequency, each with its own mixture weights.  The weights are
 learned by expectation-maximisation on held-out counts: every training token in turn
 is left out of the counts that predict it.
 
-Word classes are hash cells.  There are so many that all but rare words have one of
-their own, and their number is fixed, so the table can go to every task.
+The counts of the most frequent words go to every task.  All other words first meet
+by word, where they are counted, and take their count along to their context.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.packed import bucket_of, pack_rows, unpack_rows
-from dealscope.llm.words import combine, hash_words, split_words
+from dealscope.llm.words import combine, hash_words, in_parts, split_words
 
-CLASS_BITS = 20
+# About so many words are listed for every task.
+LISTED_WORDS = 1 << 19
+# Listed words are coded by their place in the list, others by 31 bits of their hash above this bit.
+UNLISTED = np.uint32(1 << 31)
 CONTEXT_BUCKETS = 24
 # Estimates are binned by their logarithm for the weights: steps in a decade, decades.
 STEPS, DECADES = 8, 10
@@ -48,27 +51,39 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Unigrams:
-    """Word classes and totals of a corpus: small, whatever the corpus size."""
+    """Totals of a corpus and the counts of its most frequent words: small, whatever the corpus size."""
 
     def __init__(self, rows: list):
-        self.counts = np.zeros(1 << CLASS_BITS)
-        types = np.zeros(1 << CLASS_BITS)
-        hot: dict[int, int] = {}
-        self.tokens = self.words = self.all_words = 0
-        for row in rows:
-            counts, kinds = (np.frombuffer(row[c], dtype=np.int64) for c in ("counts", "types"))
-            self.counts[row["first"]:row["first"] + len(counts)] += counts
-            types[row["first"]:row["first"] + len(kinds)] += kinds
-            hot |= dict(zip(np.frombuffer(row["hot"], np.uint64).tolist(), np.frombuffer(row["hot_counts"], np.int64).tolist()))
-            self.tokens, self.words = self.tokens + row["tokens"], self.words + row["words"]
-        self.all_words = max(1.0, types.sum())
-        self.share = (self.counts / max(1, self.tokens) / np.maximum(types, 1)).astype(np.float32)
-        hot = {w: n for w, n in hot.items() if n >= HOT_SHARE * self.tokens and w != int(END)}
-        self.hot = np.array(sorted(hot), dtype=np.uint64)
-        self.hot_counts = np.array([hot[w] for w in sorted(hot)], dtype=np.int64)
-
-
-def count_words(documents: DataFrame, buckets: int) -> Unigrams:
+        self.tokens, self.words, all_words = (sum(row[c] for row in rows) for c in ("tokens", "words", "all_words"))
+        self.all_words = max(1, all_words)
+        listed = np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(row["listed"], np.uint64) for row in rows]])
+        counts = np.concatenate([np.empty(0, np.int64), *[np.frombuffer(row["counts"], np.int64) for row in rows]])
+        # Frequent words get small codes, which take less room.
+        order = np.argsort(-counts, kind="stable")
+        listed, self.counts = listed[order], counts[order]
+        by_word = np.argsort(listed)
+        self.listed, self.codes = listed[by_word], by_word.astype(np.uint32)
+        hot = (self.counts >= HOT_SHARE * self.tokens)[by_word] & (self.listed != END)
+        self.hot, self.hot_counts = self.listed[hot], self.counts[by_word][hot]
+
+    def code(self, words: np.ndarray) -> np.ndarray:
+        """A 32-bit code for each word."""
+        found, place = np.unique(words, return_inverse=True)
+        codes = (found >> np.uint64(33)).astype(np.uint32) | UNLISTED
+        listed = _place(found, self.listed)
+        codes[listed >= 0] = self.codes[listed[listed >= 0]]
+        return codes[place]
+
+    def counts_of(self, codes: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
+        """Training count of each coded word; ``unlisted`` has those of the unlisted ones, in their order."""
+        counts = np.empty(len(codes), dtype=np.float32)
+        listed = codes < UNLISTED
+        counts[listed] = self.counts[codes[listed]]
+        counts[~listed] = unlisted
+        return counts
+
+
+def count_words(documents: DataFrame, buckets: int, listed_words: int = LISTED_WORDS) -> Unigrams:
     """Training counts of all words; the vocabulary is that of the whole corpus."""
 
     def deal(batches):
@@ -85,21 +100,17 @@ def count_words(documents: DataFrame, buckets: int) -> Unigrams:
             return
         found, place = np.unique(word, return_inverse=True)
         counts = np.bincount(place, weights=n).astype(np.int64)
-        classes = (found >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-        first = int(classes[0])
+        # Words are dealt by hash, so the most frequent of each bucket are about the most frequent of all.
         hot = (counts >= HOT_SHARE * counts.sum()) & (counts > 0)
+        listed = np.argsort(-counts, kind="stable")[:max(listed_words // buckets, int(hot.sum()))]
+        listed = listed[counts[listed] > 0]
         yield pa.RecordBatch.from_pylist([{
-            "first": first,
-            "counts": np.bincount(classes - first, weights=counts).astype(np.int64).tobytes(),
-            "types": np.bincount(classes - first).astype(np.int64).tobytes(),
-            "tokens": int(counts.sum()), "words": int((counts > 0).sum()),
-            "hot": found[hot].tobytes(), "hot_counts": counts[hot].tobytes(),
+            "tokens": int(counts.sum()), "words": int((counts > 0).sum()), "all_words": len(found),
+            "listed": found[listed].tobytes(), "counts": counts[listed].tobytes(),
         }])
 
     dealt = documents.mapInArrow(deal, "bucket int, word binary, n binary").repartitionById(buckets, "bucket")
-    return Unigrams(dealt.mapInArrow(
-        add, "first long, counts binary, types binary, tokens long, words long, hot binary, hot_counts binary"
-    ).collect())
+    return Unigrams(dealt.mapInArrow(add, "tokens long, words long, all_words long, listed binary, counts binary").collect())
 
 
 def _place(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -110,17 +121,20 @@ def _place(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[place] == values, place, -1)
 
 
-def _pack_pairs(context: np.ndarray, word: np.ndarray, hot: np.ndarray, buckets: int, **more: np.ndarray) -> pa.RecordBatch:
+def _bucket(context: np.ndarray, code: np.ndarray, hot: np.ndarray, buckets: int) -> np.ndarray:
+    """All pairs of a context go to one bucket, but those of hot contexts, whose counts every task knows, are dealt by pair."""
+    return np.where(_place(context, hot) >= 0, bucket_of(combine(context, code.astype(np.uint64)), buckets), bucket_of(context, buckets))
+
+
+def _pack_pairs(context: np.ndarray, code: np.ndarray, hot: np.ndarray, buckets: int, **more: np.ndarray) -> pa.RecordBatch:
     """A row for each bucket; a context is sent once, with its number of pairs.
 
-    All pairs of a context go to one bucket, but those of hot contexts, whose counts
-    every task knows, are dealt by pair.  The upper 32 bits of its code tell a word
-    from the others after the same context.
+    ``own``, the words' training counts, is sent for unlisted words only.
     """
-    bucket = np.where(_place(context, hot) >= 0, bucket_of(combine(context, word), buckets), bucket_of(context, buckets))
+    bucket = _bucket(context, code, hot, buckets)
     order = np.lexsort((context, bucket))
     bucket, context = bucket[order], context[order]
-    columns = {"word": (word[order] >> np.uint64(32)).astype(np.uint32)} | {k: v[order] for k, v in more.items()}
+    columns = {"word": code[order]} | {k: v[order] if len(v) else v for k, v in more.items()}
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(order)]])
     rows: dict[str, list] = {name: [] for name in ("bucket", "context", "pairs", *columns)}
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -136,6 +150,12 @@ def _pack_pairs(context: np.ndarray, word: np.ndarray, hot: np.ndarray, buckets:
     )
 
 
+def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sum of ``n`` over all rows with each row's key."""
+    _, place = np.unique(keys, return_inverse=True)
+    return np.bincount(place, weights=n).astype(np.uint32)[place]
+
+
 def _context_counts(context: np.ndarray, n: np.ndarray, unigrams: Unigrams) -> np.ndarray:
     """Training count of each row's context."""
     found, place = np.unique(context, return_inverse=True)
@@ -157,32 +177,45 @@ def _bin(estimates: np.ndarray) -> np.ndarray:
 
 
 def learn_weights(documents: DataFrame, unigrams: Unigrams, buckets: int, rounds: int = 60) -> np.ndarray:
-    """Mixture weights of each context bucket, for the pair, class and uniform estimates.
+    """Mixture weights of each context bucket, for the pair, word and uniform estimates.
 
     The estimates with one occurrence left out are summed in bins, so the driver gets
     a table of fixed size and runs all rounds on it.
     """
 
-    def deal(batches):
-        for batch in batches:
+    def pairs_of(batches, listed):
+        for batch in in_parts(batches):
             row, contexts, words = _tokens(batch.column("text"))
-            learned = ~held_out(batch.column("doc_id").to_pylist())[row]
-            contexts, words = contexts[learned], words[learned]
+            codes = unigrams.code(words)
+            used = ~held_out(batch.column("doc_id").to_pylist())[row] & ((codes < UNLISTED) == listed)
+            contexts, words, codes = contexts[used], words[used], codes[used]
             _, first, n = np.unique(combine(contexts, words), return_index=True, return_counts=True)
-            yield _pack_pairs(contexts[first], words[first], unigrams.hot, buckets, n=n.astype(np.uint32))
+            yield contexts[first], words[first], codes[first], n.astype(np.uint32)
+
+    def deal(batches):
+        for contexts, _, codes, n in pairs_of(batches, True):
+            yield _pack_pairs(contexts, codes, unigrams.hot, buckets, own=_NONE, n=n)
+
+    def deal_unlisted(batches):
+        for contexts, words, _, n in pairs_of(batches, False):
+            yield pack_rows(bucket_of(words, buckets), context=contexts, word=words, n=n)
+
+    def count_unlisted(batches):
+        context, word, n = unpack_rows(batches, context="u8", word="u8", n="u4")
+        yield _pack_pairs(context, unigrams.code(word), unigrams.hot, buckets, own=_totals(word, n), n=n)
 
     def estimate(batches):
-        context, pairs, word, n = unpack_rows(batches, context="u8", pairs="u4", word="u4", n="u4")
+        context, pairs, word, own, n = unpack_rows(batches, context="u8", pairs="u4", word="u4", own="u4", n="u4")
         if len(context) == 0:
             return
         context = np.repeat(context, pairs)
+        own = unigrams.counts_of(word, own)
         _, first, place = np.unique(combine(context, word.astype(np.uint64)), return_index=True, return_inverse=True)
         seen = np.bincount(place, weights=n)
         all_of_context = _context_counts(context, n, unigrams)[first]
-        cell = word[first] >> np.uint32(32 - CLASS_BITS)
         # Of the pair's occurrences, each is predicted from the others.
         follows = (seen - 1) / np.maximum(all_of_context - 1, 1)
-        occurs = unigrams.share[cell] * (1 - 1 / np.maximum(unigrams.counts[cell], 1))
+        occurs = (own[first].astype(np.float64) - 1) / max(unigrams.tokens - 1, 1)
         width = STEPS * DECADES + 1
         key = (_frequency(all_of_context - 1) * width + _bin(follows)) * width + _bin(occurs)
         keys, place = np.unique(key, return_inverse=True)
@@ -191,7 +224,10 @@ def learn_weights(documents: DataFrame, unigrams: Unigrams, buckets: int, rounds
             "follows": np.bincount(place, weights=seen * follows), "occurs": np.bincount(place, weights=seen * occurs),
         })
 
-    dealt = documents.mapInArrow(deal, _PAIRS + ", n binary").repartitionById(buckets, "bucket")
+    unlisted = documents.mapInArrow(deal_unlisted, "bucket int, context binary, word binary, n binary").repartitionById(buckets, "bucket")
+    dealt = documents.mapInArrow(deal, _PAIRS + ", n binary").union(
+        unlisted.mapInArrow(count_unlisted, _PAIRS + ", n binary")
+    ).repartitionById(buckets, "bucket")
     binned = dealt.mapInArrow(estimate, "key long, n double, follows double, occurs double").groupBy("key").agg(
         *[F.sum(c).alias(c) for c in ("n", "follows", "occurs")]
     ).toPandas()
@@ -202,21 +238,42 @@ def learn_weights(documents: DataFrame, unigrams: Unigrams, buckets: int, rounds
     ]) if len(n) else np.empty((0, 3))
     weights = np.tile([0.4, 0.4, 0.2], (CONTEXT_BUCKETS, 1))
     weights[0] = [0.0, 0.7, 0.3]
+    first = weights
     for _ in range(rounds):
         parts = weights[level] * estimates
         parts *= (n / np.maximum(parts.sum(axis=1), 1e-300))[:, None]
         total = np.column_stack([np.bincount(level, weights=p, minlength=CONTEXT_BUCKETS) for p in parts.T])
-        # One token's worth of the present weights keeps a bucket without data as it is.
-        total = total + weights
+        # One token's worth of the first weights keeps a bucket without data as it is, and words
+        # that training never saw possible in every bucket.
+        total = total + first
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 
 
-_PAIRS = "bucket int, context binary, pairs binary, word binary"
+_PAIRS = "bucket int, context binary, pairs binary, word binary, own binary"
+_NONE = np.empty(0, dtype=np.uint32)
 _NO_ID = -(2**63)
 
 
-def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _pack_tokens(
+    context: np.ndarray, code: np.ndarray, doc: np.ndarray, ids: np.ndarray, learned: np.ndarray,
+    hot: np.ndarray, buckets: int, own: np.ndarray = _NONE,
+) -> pa.RecordBatch:
+    """Pairs with the document they stand in, of at most 65,536; each row names only the documents that it has pairs of."""
+    packed = _pack_pairs(context, code, hot, buckets, own=own, doc=doc.astype(np.uint16))
+    docs, names, flags = [], [], []
+    for numbers in packed.column("doc"):
+        present, place = np.unique(np.frombuffer(numbers.as_buffer(), np.uint16), return_inverse=True)
+        docs.append(place.astype(np.uint16).tobytes())
+        names.append(ids[present].tobytes())
+        flags.append(learned[present].tobytes())
+    columns = [pa.array(x, pa.binary()) for x in (docs, names, flags)]
+    return pa.RecordBatch.from_arrays([*packed.columns[:-1], *columns], [*packed.schema.names[:-1], "doc", "ids", "learned"])
+
+
+def score_texts(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", listed_words: int = LISTED_WORDS
+) -> DataFrame:
     """log10 probability of every text under the mixture and under smoothed word counts.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
@@ -226,51 +283,62 @@ def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    unigrams = count_words(rows, buckets)
+    unigrams = count_words(rows, buckets, listed_words)
     weights = learn_weights(rows, unigrams, buckets)
     n, v = unigrams.tokens, unigrams.words
     log_base = lambda counts: np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))
 
-    def deal(batches):
-        for whole in batches:
+    def tokens_of(batches, listed):
+        for whole in in_parts(batches):
             for start in range(0, whole.num_rows, 1 << 16):
                 batch = whole.slice(start, 1 << 16)
                 row, contexts, words = _tokens(batch.column("text"))
-                packed = _pack_pairs(contexts, words, unigrams.hot, buckets, doc=row.astype(np.uint16))
+                codes = unigrams.code(words)
+                used = (codes < UNLISTED) == listed
                 ids = batch.column("doc_id").fill_null(_NO_ID).to_numpy()
                 learned = ~held_out(batch.column("doc_id").to_pylist())
-                # Each row names only the documents that it has pairs of.
-                docs, names, flags = [], [], []
-                for numbers in packed.column("doc"):
-                    present, place = np.unique(np.frombuffer(numbers.as_buffer(), np.uint16), return_inverse=True)
-                    docs.append(place.astype(np.uint16).tobytes())
-                    names.append(ids[present].tobytes())
-                    flags.append(learned[present].tobytes())
-                columns = [pa.array(x, pa.binary()) for x in (docs, names, flags)]
-                yield pa.RecordBatch.from_arrays([*packed.columns[:-1], *columns], [*packed.schema.names[:-1], "doc", "ids", "learned"])
+                yield contexts[used], words[used], codes[used], row[used], ids, learned
+
+    def deal(batches):
+        for contexts, _, codes, row, ids, learned in tokens_of(batches, True):
+            yield _pack_tokens(contexts, codes, row, ids, learned, unigrams.hot, buckets)
+
+    def deal_unlisted(batches):
+        for contexts, words, _, row, ids, learned in tokens_of(batches, False):
+            yield pack_rows(bucket_of(words, buckets), context=contexts, word=words, id=ids[row], learned=learned[row])
+
+    def count_unlisted(batches):
+        context, word, ids, learned = unpack_rows(batches, context="u8", word="u8", id="i8", learned="?")
+        code, own = unigrams.code(word), _totals(word, learned)
+        order = np.argsort(_bucket(context, code, unigrams.hot, buckets), kind="stable")
+        for start in range(0, len(order), 1 << 16):
+            part = order[start:start + (1 << 16)]
+            names, first, doc = np.unique(ids[part], return_index=True, return_inverse=True)
+            yield _pack_tokens(context[part], code[part], doc, names, learned[part][first], unigrams.hot, buckets, own[part])
 
     def score(batches):
-        parts: dict[str, list[np.ndarray]] = {k: [] for k in ("context", "word", "doc", "ids", "learned")}
+        parts: dict[str, list[np.ndarray]] = {k: [] for k in ("context", "word", "own", "doc", "ids", "learned")}
         docs = 0
         for batch in batches:
             for row in batch.to_pylist():
                 read = lambda name, kind: np.frombuffer(row[name], dtype=kind)
                 parts["context"].append(np.repeat(read("context", "u8"), read("pairs", "u4")))
                 parts["word"].append(read("word", "u4"))
+                parts["own"].append(read("own", "u4"))
                 parts["doc"].append(read("doc", "u2").astype(np.uint32) + np.uint32(docs))
                 parts["ids"].append(read("ids", "i8"))
                 parts["learned"].append(read("learned", bool))
                 docs += len(parts["ids"][-1])
         if docs == 0:
             return
-        context, word, doc, ids, learned = (np.concatenate(parts.pop(k)) for k in list(parts))
+        context, word, own, doc, ids, learned = (np.concatenate(parts.pop(k)) for k in list(parts))
         counted = learned[doc]
         all_of_context = _context_counts(context, counted, unigrams)
         _, place = np.unique(combine(context, word.astype(np.uint64)), return_inverse=True)
         follows = np.bincount(place, weights=counted)[place] / np.maximum(all_of_context, 1)
         del place
         mix = weights[_frequency(all_of_context)]
-        occurs = unigrams.share[word >> np.uint32(32 - CLASS_BITS)]
+        occurs = unigrams.counts_of(word, own) / np.float32(max(n, 1))
         logs = np.log10(mix[:, 0] * follows + mix[:, 1] * occurs + mix[:, 2] / unigrams.all_words)
         # Each word is the context of one token, and the start stands in for the end: as many
         # training texts begin as end.
@@ -295,7 +363,12 @@ def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
             "train_tokens": pa.array(np.full(len(found), n, dtype=np.int64)), "base_score": sums[2], "score": sums[3],
         })
 
-    dealt = rows.mapInArrow(deal, _PAIRS + ", doc binary, ids binary, learned binary").repartitionById(buckets, "bucket")
+    unlisted = rows.mapInArrow(
+        deal_unlisted, "bucket int, context binary, word binary, id binary, learned binary"
+    ).repartitionById(buckets, "bucket")
+    dealt = rows.mapInArrow(deal, _PAIRS + ", doc binary, ids binary, learned binary").union(
+        unlisted.mapInArrow(count_unlisted, _PAIRS + ", doc binary, ids binary, learned binary")
+    ).repartitionById(buckets, "bucket")
     scored = dealt.mapInArrow(score, "bucket int, doc_id binary, n_tokens binary, n_known binary, base binary, score binary")
     return scored.repartitionById(buckets, "bucket").mapInArrow(
         add, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
