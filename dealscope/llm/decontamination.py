@@ -5,7 +5,8 @@ the benchmark.  A randomised singular value decomposition of the items' vectors
 gives a latent space of few dimensions, in which a passage near an item is a
 candidate even if it was reworded.  Each candidate is then checked on its words:
 the longest common subsequence with the item must cover most of it, or a good part
-of it and the item's answer as well.
+of it and the item's answer as well.  Long items have a vector for each of several
+overlapping pieces, since a passage is near a part of them only.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from dealscope.llm.words import in_parts, split_words
 
 STEP = 16
 PASSAGE_STEPS = 2
+# Longer items are indexed in pieces.
+WHOLE_WORDS = 2 * STEP * PASSAGE_STEPS
 ANSWER_WORDS = 5
 # The items and their words go to every task.
 MOST_ITEM_WORDS = 5_000_000
@@ -40,12 +43,31 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return split_words(pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(letters), offset=texts.offset))
 
 
+def in_pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Pieces of texts, and the number of the text each is from.
+
+    A long text gives runs of a passage's length that overlap by half; others stay whole.
+    """
+    offsets, words = plain_words(texts)
+    owners, pieces = [], []
+    for i, text in enumerate(texts.to_pylist()):
+        own = [text]
+        if offsets[i + 1] - offsets[i] > WHOLE_WORDS:
+            listed = words.slice(int(offsets[i]), int(offsets[i + 1] - offsets[i])).to_pylist()
+            last = len(listed) - STEP * PASSAGE_STEPS
+            own = [" ".join(listed[a:a + STEP * PASSAGE_STEPS]) for a in (*range(0, last, STEP), last)]
+        owners += [i] * len(own)
+        pieces += own
+    return np.array(owners, dtype=np.int64), pa.array(pieces, pa.string())
+
+
 @dataclass
 class Index:
     """Benchmark items in the latent space.
 
     ``terms`` are the words that carry weight, ``space`` their weighted latent vectors,
-    ``items`` the items' unit vectors and ``norms`` their lengths before.
+    ``pieces`` the unit vectors of the items' pieces, ``norms`` their lengths before and
+    ``owners`` the numbers of their items.
     """
 
     ids: list[int]
@@ -53,8 +75,9 @@ class Index:
     answers: list[list[str]]
     terms: pa.Array
     space: np.ndarray
-    items: np.ndarray
+    pieces: np.ndarray
     norms: np.ndarray
+    owners: np.ndarray
 
 
 def _numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
@@ -107,8 +130,9 @@ def latent_space(items: DataFrame, terms: pa.Array, weights: np.ndarray, rank: i
         def multiply(batches, basis=basis):
             total = np.zeros_like(basis)
             for batch in batches:
-                for start in range(0, batch.num_rows, 1000):
-                    rows = _vectors(batch.column("text").slice(start, 1000), terms, weights)
+                _, pieces = in_pieces(batch.column("text"))
+                for start in range(0, len(pieces), 1000):
+                    rows = _vectors(pieces.slice(start, 1000), terms, weights)
                     total += rows.T @ (rows @ basis)
             yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
@@ -143,12 +167,13 @@ def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 128, too
             common[numbers] = False
     terms, weights = terms.filter(pa.array(~common)), weights[~common]
     space = latent_space(benchmark.select("text"), terms, weights, rank) if len(terms) else np.zeros((0, 1), np.float32)
-    items = np.concatenate([
+    owners, pieces = in_pieces(texts.take(pa.array(kept)))
+    vectors = np.concatenate([
         np.zeros((0, space.shape[1]), np.float32),
-        *[_vectors(texts.take(pa.array(kept[a:a + 1000])), terms, weights) @ space for a in range(0, len(kept), 1000)],
+        *[_vectors(pieces.slice(a, 1000), terms, weights) @ space for a in range(0, len(pieces), 1000)],
     ])
-    norms = np.maximum(np.linalg.norm(items, axis=1), 1e-9)
-    return Index(ids, own, answers, terms, space * weights[:, None], items / norms[:, None], norms)
+    norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    return Index(ids, own, answers, terms, space * weights[:, None], vectors / norms[:, None], norms, owners)
 
 
 def common_subsequence(item: list[str], words: list[str]) -> int:
@@ -194,9 +219,10 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, cosine, covered, has_answer`` of every document and item it contains.
 
-    Every passage of every text is compared with all items.  In the cosine, a passage
-    whose vector is shorter than the item's counts as equally long, so one shared word
-    doesn't make a candidate.  Null and empty texts contain nothing; repeated rows and
+    Every passage of every text is compared with all pieces of items, and the text around
+    it with the whole item if one is near.  In the cosine, a passage whose vector is
+    shorter than the piece's counts as equally long, so one shared word doesn't make a
+    candidate.  Null and empty texts contain nothing; repeated rows and
     items give repeated results.
     """
     sizes = np.array([len(w) for w in index.words], dtype=np.int64)
@@ -208,9 +234,15 @@ def find_leaks(
             best: dict[tuple[int, int], list] = {}
             for start in range(0, len(row), 20_000) if len(sizes) else ():
                 part = vectors[start:start + 20_000]
-                cosines = part @ index.items.T
+                cosines = part @ index.pieces.T
                 cosines /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), index.norms)
-                for i, item in zip(*(x.tolist() for x in np.nonzero(cosines >= nearness))):
+                near, piece = np.nonzero(cosines >= nearness)
+                # Of an item's pieces, the nearest stands for it.
+                order = np.lexsort((-cosines[near, piece], index.owners[piece], near))
+                near, piece = near[order], piece[order]
+                _, nearest = np.unique(near * len(sizes) + index.owners[piece], return_index=True)
+                near, piece = near[nearest], piece[nearest]
+                for i, item, cosine in zip(near.tolist(), index.owners[piece].tolist(), cosines[near, piece].tolist()):
                     text = int(row[start + i])
                     # The item may begin before the passage and end after it.
                     size = int(sizes[item])
@@ -223,7 +255,7 @@ def find_leaks(
                     answer = index.answers[item]
                     answered = common_subsequence(answer, around) == len(answer)
                     if share >= covered or answered:
-                        found = [share, answered, float(cosines[i, item])]
+                        found = [share, answered, cosine]
                         best[text, item] = max(best.get((text, item), found), found)
             ids = batch.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pydict({
