@@ -161,10 +161,12 @@ def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 128, too
     weights = np.log((total + 1) / (seen + 1)).astype(np.float32) + 1e-3
     common = seen > too_common * total
     place = dict(zip(terms.to_pylist(), range(len(terms))))
+    needed = np.zeros(len(terms), dtype=bool)
     for item in own:
         numbers = [place[w] for w in item]
         if common[numbers].all():
-            common[numbers] = False
+            needed[numbers] = True
+    common &= ~needed
     terms, weights = terms.filter(pa.array(~common)), weights[~common]
     space = latent_space(benchmark.select("text"), terms, weights, rank) if len(terms) else np.zeros((0, 1), np.float32)
     owners, pieces = in_pieces(texts.take(pa.array(kept)))
