@@ -125,6 +125,11 @@ class Acceptor:
         return cls(first_rows, state, finals[one], state[source], chars[arcs], state[arcs], first_rows[arcs] - first_rows[source])
 
 
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return codes[np.concatenate([np.ones(min(1, len(codes)), dtype=bool), codes[1:] != codes[:-1]])]
+
+
 def _arc_bounds(states: np.ndarray, count: int) -> np.ndarray:
     return np.searchsorted(states, np.arange(count + 1))
 
@@ -146,7 +151,7 @@ def one_edit_pairs(words: Acceptor) -> tuple[np.ndarray, np.ndarray]:
     char_bits = np.int64(1 << 21)
     arc_key = words.arc_from * char_bits + words.arc_char
     start = a * states + b
-    known = fresh = np.unique(start)
+    known = fresh = _distinct(start)
     composed = []
     while len(fresh):
         x, y = fresh // states, fresh % states
@@ -158,8 +163,9 @@ def one_edit_pairs(words: Acceptor) -> tuple[np.ndarray, np.ndarray]:
         arc, other = arc[same], other[same]
         to = words.arc_to[arc] * states + words.arc_to[other]
         composed.append((np.repeat(fresh, count)[same], to, words.arc_skip[arc], words.arc_skip[other]))
-        fresh = np.setdiff1d(to, known)
-        known = np.union1d(known, fresh)
+        to = _distinct(to)
+        fresh = to[known[np.minimum(np.searchsorted(known, to), len(known) - 1)] != to]
+        known = np.sort(np.concatenate([known, fresh]))
     if not composed:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     source, to, move_a, move_b = (np.concatenate(x) for x in zip(*composed))
@@ -196,7 +202,7 @@ def one_edit_pairs(words: Acceptor) -> tuple[np.ndarray, np.ndarray]:
     a, b = first + np.repeat(skip_a, count), first + np.repeat(skip_b, count)
     # An inserted character next to its like can stand in several places.
     size = np.int64(max(a.max(initial=0), b.max(initial=0)) + 1)
-    pairs = np.unique(np.minimum(a, b) * size + np.maximum(a, b))
+    pairs = _distinct(np.minimum(a, b) * size + np.maximum(a, b))
     return pairs // size, pairs % size
 
 
