@@ -14,6 +14,7 @@ space following something else, so each distinct space-led piece of a text is en
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from dataclasses import dataclass
 
@@ -97,7 +98,7 @@ def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
     for side in sides:
         encoded = side.encode(distinct.to_pylist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for x in encoded for i in x), np.int64, int(lengths.sum()))
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, int(lengths.sum()))
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), side.spelling.take(pa.array(ids))), b"")
         sound &= pc.equal(spelled, expected).to_numpy(zero_copy_only=False)
