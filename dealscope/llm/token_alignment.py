@@ -7,8 +7,8 @@ since of two such tokens one starts inside the other.  Where both end at the sam
 byte, the text can be cut for both sides, which gives groups of equal bytes.
 
 Side A is a byte-level BPE (``tokenizers`` file), side B a ``sentencepiece`` model.
-Both read a text with a space before it.  Neither may have tokens that go on after a
-space following something else, so each distinct space-led piece of a text is encoded once.
+Both read a text with a space before it.  Neither may have tokens with a
+space after something else, so each distinct space-led piece of a text is encoded once.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from dealscope.llm.words import in_parts, ranges
+from dealscope.llm.words import in_parts, ranges, single_spaced
 from dealscope.session import work_path
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 class ByteTokens:
@@ -81,15 +81,12 @@ class Tokens:
 def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
     """Tokens of every text whose tokens spell it on both sides; other texts have none."""
     texts = pc.fill_null(texts, "").cast(pa.string())
+    plain, filled = single_spaced(texts), pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(texts, " ")
-    pieces, bounds = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    gaps = np.concatenate([[0], np.cumsum(pc.equal(pc.binary_length(pieces), 0).to_numpy(zero_copy_only=False))])
-    counts = np.diff(bounds)
-    # Texts in which spaces meet, lead or trail are one piece.
-    plain = gaps[bounds[1:]] == gaps[bounds[:-1]]
-    filled = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    doc = np.concatenate([np.repeat(np.arange(len(texts)), np.where(plain, counts, 0)), np.flatnonzero(~plain & filled)])
-    place = np.concatenate([np.flatnonzero(np.repeat(plain, counts)), len(pieces) + np.flatnonzero(~plain & filled)])
+    pieces, counts = lists.flatten(), np.diff(lists.offsets.to_numpy())
+    # Other texts are one piece.
+    doc = np.concatenate([np.repeat(np.arange(len(texts)), np.where(plain & filled, counts, 0)), np.flatnonzero(~plain & filled)])
+    place = np.concatenate([np.flatnonzero(np.repeat(plain & filled, counts)), len(pieces) + np.flatnonzero(~plain & filled)])
     order = np.argsort(doc, kind="stable")
     doc, coded = doc[order], pa.concat_arrays([pieces, texts]).take(pa.array(place[order])).dictionary_encode()
     codes, distinct = coded.indices.to_numpy(), coded.dictionary
@@ -99,6 +96,7 @@ def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
         encoded = side.encode(distinct.to_pylist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, int(lengths.sum()))
+        del encoded
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), side.spelling.take(pa.array(ids))), b"")
         sound &= pc.equal(spelled, expected).to_numpy(zero_copy_only=False)

@@ -43,6 +43,12 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return before[offsets - offsets[0]], words.filter(filled)
 
 
+def single_spaced(texts: pa.Array) -> np.ndarray:
+    """Texts in which no space leads, trails or follows white space, so that each begins a piece of its own."""
+    other = pc.match_substring_regex(texts, r"^ | \z|[\s\x0B\x{85}\p{Z}] ")
+    return pc.invert(other).to_numpy(zero_copy_only=False)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit code for each word, the same in every process; each distinct word is hashed once."""
     coded = words.dictionary_encode()
