@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dealscope.llm.key_order import in_key_order
-from dealscope.llm.words import ranges
+from dealscope.llm.words import in_parts, ranges, single_spaced
 from dealscope.session import work_path
 
 RANK_BITS = 512
 BLOCK_TOKENS = 1 << 20
+TEXT_BYTES = 4 << 20
 BLOCK_SCHEMA = (
     "range_no int, first_token bigint, doc_ids array<bigint>, doc_lengths array<bigint>, n_tokens bigint, "
     "chunks array<binary>, more array<binary>, ranks array<binary>"
@@ -90,15 +91,14 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
 
     Such a tokenizer never joins what stands before a single space with the space and
     what follows it.  So each distinct space-led piece of the batch is encoded once,
-    which gives the ids of the whole text.  Texts in which spaces meet, lead or trail
-    are encoded as they are.
+    which gives the ids of the whole text.  Texts in which spaces lead, trail or follow
+    white space are encoded as they are.
     """
     encode = lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
     texts = pc.fill_null(texts, "").cast(pa.string())
     lists = pc.split_pattern(texts, " ")
     pieces, starts = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    empty = np.concatenate([[0], np.cumsum(pc.equal(pc.binary_length(pieces), 0).to_numpy(zero_copy_only=False))])
-    plain = empty[starts[1:]] == empty[starts[:-1]]
+    plain = single_spaced(texts)
     coded = pieces.dictionary_encode()
     led = np.ones(len(pieces), dtype=bool)
     led[starts[:-1]] = False
@@ -136,7 +136,7 @@ def write_tokens(
 
     def blocks(batches):
         model, before = _tokenizer(tokenizer), 0
-        for batch in batches:
+        for batch in in_parts(batches, TEXT_BYTES):
             ids, offsets = encode_texts(model, batch.column("text"))
             with_end = np.insert(ids, offsets[1:], np.uint32(end_id))
             offsets = offsets + np.arange(len(offsets))
