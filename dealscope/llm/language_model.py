@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.packed import bucket_of, pack_rows, unpack_rows
+from dealscope.llm.packed import bucket_of, pack_rows, press, release, unpack_rows
 from dealscope.llm.words import combine, hash_words, in_parts, split_words
 
 # About so many words are listed for every task.
@@ -63,8 +63,11 @@ class Unigrams:
         listed, self.counts = listed[order], counts[order]
         by_word = np.argsort(listed)
         self.listed, self.codes = listed[by_word], by_word.astype(np.uint32)
-        hot = (self.counts >= HOT_SHARE * self.tokens)[by_word] & (self.listed != END)
-        self.hot, self.hot_counts = self.listed[hot], self.counts[by_word][hot]
+        hot = (self.counts >= HOT_SHARE * self.tokens)[by_word]
+        # Nothing follows an end, and as many training texts begin as end.
+        contexts = np.where(self.listed[hot] == END, START, self.listed[hot])
+        by_context = np.argsort(contexts)
+        self.hot, self.hot_counts = contexts[by_context], self.counts[by_word][hot][by_context]
 
     def code(self, words: np.ndarray) -> np.ndarray:
         """A 32-bit code for each word."""
@@ -141,10 +144,10 @@ def _pack_pairs(context: np.ndarray, code: np.ndarray, hot: np.ndarray, buckets:
         if a < b:
             starts = np.concatenate([[0], np.flatnonzero(np.diff(context[a:b])) + 1])
             rows["bucket"].append(int(bucket[a]))
-            rows["context"].append(context[a:b][starts].tobytes())
-            rows["pairs"].append(np.diff(starts, append=b - a).astype(np.uint32).tobytes())
+            rows["context"].append(press(context[a:b][starts]))
+            rows["pairs"].append(press(np.diff(starts, append=b - a).astype(np.uint32)))
             for name, column in columns.items():
-                rows[name].append(column[a:b].tobytes())
+                rows[name].append(press(column[a:b]))
     return pa.RecordBatch.from_arrays(
         [pa.array(rows["bucket"], pa.int32()), *[pa.array(v, pa.binary()) for k, v in rows.items() if k != "bucket"]], list(rows)
     )
@@ -263,10 +266,10 @@ def _pack_tokens(
     packed = _pack_pairs(context, code, hot, buckets, own=own, doc=doc.astype(np.uint16))
     docs, names, flags = [], [], []
     for numbers in packed.column("doc"):
-        present, place = np.unique(np.frombuffer(numbers.as_buffer(), np.uint16), return_inverse=True)
-        docs.append(place.astype(np.uint16).tobytes())
-        names.append(ids[present].tobytes())
-        flags.append(learned[present].tobytes())
+        present, place = np.unique(release(numbers.as_buffer(), "u2"), return_inverse=True)
+        docs.append(press(place.astype(np.uint16)))
+        names.append(press(ids[present]))
+        flags.append(press(learned[present]))
     columns = [pa.array(x, pa.binary()) for x in (docs, names, flags)]
     return pa.RecordBatch.from_arrays([*packed.columns[:-1], *columns], [*packed.schema.names[:-1], "doc", "ids", "learned"])
 
@@ -321,13 +324,13 @@ def score_texts(
         docs = 0
         for batch in batches:
             for row in batch.to_pylist():
-                read = lambda name, kind: np.frombuffer(row[name], dtype=kind)
+                read = lambda name, kind: release(row[name], kind)
                 parts["context"].append(np.repeat(read("context", "u8"), read("pairs", "u4")))
                 parts["word"].append(read("word", "u4"))
                 parts["own"].append(read("own", "u4"))
                 parts["doc"].append(read("doc", "u2").astype(np.uint32) + np.uint32(docs))
                 parts["ids"].append(read("ids", "i8"))
-                parts["learned"].append(read("learned", bool))
+                parts["learned"].append(read("learned", "?"))
                 docs += len(parts["ids"][-1])
         if docs == 0:
             return
