@@ -36,6 +36,7 @@ COMMON = 64
 PAIRS_AT_ONCE = 1 << 18
 # Enough to tell the n-grams of two texts apart, and a quarter less to move than 64.
 TOKEN_BITS = 48
+TOKEN_PARTS = 8
 
 
 def distinct_shingles(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,19 +164,21 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return joined.filter(both * 100 >= (F.col("size_a") + F.col("size_b") - both) * percent).select("a", "b")
 
 
-def _hub_pairs(nodes: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
-    """Each node with two chosen nodes of other components that have the same first token, for every order."""
-    firsts = nodes.join(labels, "node").select(
-        "node", "label", F.posexplode(F.transform("prefixes", lambda p: p[0])).alias("order_no", "token")
-    )
-    one, rank = F.struct("node", "label"), F.xxhash64("node", "order_no", F.lit(round_no))
+def _hub_pairs(nodes: DataFrame) -> DataFrame:
+    """Each node with up to four chosen nodes that have the same first token, for every order.
+
+    A token that very many nodes begin with spreads over ``TOKEN_PARTS`` tasks.
+    """
+    part = F.pmod("node", F.lit(TOKEN_PARTS)).cast("int").alias("part")
+    firsts = nodes.select("node", part, F.posexplode(F.transform("prefixes", lambda p: p[0])).alias("order_no", "token"))
+    ranks = [F.xxhash64("node", "order_no", F.lit(i)) for i in range(2)]
     hubs = firsts.groupBy("order_no", "token").agg(
-        F.count(F.lit(1)).alias("n"), F.array(F.min_by(one, rank), F.max_by(one, rank)).alias("hubs")
+        F.count(F.lit(1)).alias("n"), F.array(*[pick("node", rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("hubs")
     )
-    paired = firsts.join(hubs.filter("n > 1"), ["order_no", "token"]).select("node", "label", F.explode("hubs").alias("hub"))
-    return paired.filter("label <> hub.label").select(
-        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-    ).distinct()
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TOKEN_PARTS - 1))).alias("part")
+    hubs = hubs.filter("n > 1").select("order_no", "token", F.array_distinct("hubs").alias("hubs"), parts)
+    paired = firsts.join(hubs, ["order_no", "token", "part"]).select("node", F.explode("hubs").alias("hub"))
+    return paired.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
 def _some_at_a_time(rows: np.ndarray, after: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -344,8 +347,7 @@ def duplicate_components(
     sets = freeze(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long"))
     nodes = freeze(_prefixes(_shared_tokens(rows.select("text"), k, buckets), percent))
     labels = nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(2):
-        labels = spread_labels(labels, _similar(_hub_pairs(nodes, labels, round_no), nodes, percent))
+    labels = spread_labels(labels, _similar(_hub_pairs(nodes), nodes, percent))
     labels = spread_labels(labels, _links_between(nodes, labels, percent, buckets))
     grouped = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     names = grouped.filter("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
