@@ -80,8 +80,10 @@ def log_ratios(documents: DataFrame, target_ids: np.ndarray) -> np.ndarray:
 def importance_weights(documents: DataFrame, ratios: np.ndarray, words_each: float) -> DataFrame:
     """``doc_id`` and ``log_weight``, the log ratio of a text scaled as if it had ``words_each`` words.
 
-    Without that scaling, length would decide.  A text without words weighs as much as
-    the rarest evidence against it would: its log weight is minus ``words_each``.
+    Without that scaling, length would decide.  ``words_each`` is also the sample's
+    temperature: the fewer words, the more the noise of the draw counts beside the weight.
+    A text without words weighs as much as
+    strong evidence against it would: its log weight is minus ``words_each``.
     """
     ratios = ratios.astype(np.float32)
 
@@ -102,7 +104,7 @@ def resample(
     labels: DataFrame,
     keep_target: float = 0.97,
     most_labels: int = 20_000,
-    words_each: float = 1000.0,
+    words_each: float = 50.0,
     seed: int = 29,
 ) -> DataFrame:
     """The sampled documents: ``doc_id, log_weight, gumbel_key``.
@@ -111,14 +113,15 @@ def resample(
     which at most ``most_labels`` documents, chosen by hash, are used.  One in five of
     them is kept out of the model and sets the sample's size: as many documents are
     drawn as weigh no less than the share ``keep_target`` of those do.  Without any labelled target every weight is 0, and
-    all documents are kept.  Null ids can't carry a label; repeated rows are
-    weighed and sampled apart.
+    all documents are kept.  ``seed`` decides the draw alone, mostly that of
+    documents about as good as the worst accepted ones.  Null ids can't carry a label; rows
+    that repeat an id are weighed apart and share their noise.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     target = (
         labels.filter("quality = 1 and toxic = 0 and doc_id is not null")
         .select(F.col("doc_id").cast("long")).distinct()
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(most_labels)
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
     )
     ids = np.array([r[0] for r in target.collect()], dtype=np.int64)
     held_out = [(int(i),) for i in ids[::5]]
@@ -131,7 +134,7 @@ def resample(
     if least is None:
         return weighed.withColumn("gumbel_key", F.col("log_weight"))
     # A uniform number in (0, 1) from 52 bits of a hash.
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), "doc_id"), 12).cast("double") + 0.5) / float(1 << 52)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12).cast("double") + 0.5) / float(1 << 52)
     keyed = weighed.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
     k = weighed.filter(F.col("log_weight") >= least).count()
     return global_rank(keyed, [F.col("gumbel_key").desc(), F.col("doc_id")]).filter(F.col("rank") < k).drop("rank")
