@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from dealscope.llm.words import in_parts, ranges, single_spaced
 from dealscope.session import work_path
 
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 
 class ByteTokens:
@@ -65,6 +65,8 @@ class PieceTokens:
 
 @functools.lru_cache(maxsize=4)
 def _loaded(kind: type, path: str):
+    # Other tasks use the other cores.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return kind(path)
 
 
@@ -112,11 +114,15 @@ def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
 
 
 def overlaps(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of tokens that share bytes of a document."""
-    frame = lambda side, name: pd.DataFrame({"start": side.start, "doc": side.doc, name: np.arange(len(side.ids))})
+    """Positions of all pairs of tokens that share bytes of a document.
+
+    Each document has a range of positions of its own, at whose start both sides have a
+    token, so the position is the document's key as well: no lookup leaves its document.
+    """
+    frame = lambda side, name: pd.DataFrame({"start": side.start, name: np.arange(len(side.ids))})
     left, right = frame(a, "a"), frame(b, "b")
-    covered = pd.merge_asof(left, right, on="start", by="doc")
-    covering = pd.merge_asof(right, left, on="start", by="doc")
+    covered = pd.merge_asof(left, right, on="start")
+    covering = pd.merge_asof(right, left, on="start")
     # Tokens with the same start were found from both directions.
     later = a.start[covering["a"]] < b.start
     return np.concatenate([covered["a"], covering["a"][later]]), np.concatenate([covered["b"], covering["b"][later]])

@@ -34,7 +34,7 @@ from dealscope.session import work_path
 
 RANK_BITS = 512
 BLOCK_TOKENS = 1 << 20
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 8 << 20
 BLOCK_SCHEMA = (
     "range_no int, first_token bigint, doc_ids array<bigint>, doc_lengths array<bigint>, n_tokens bigint, "
     "chunks array<binary>, more array<binary>, ranks array<binary>"
@@ -83,6 +83,8 @@ def token_at(chunks: list[bytes], more: list[bytes], ranks: list[bytes], i: int)
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
+    # Other tasks use the other cores.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_file(path)
 
 
