@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import columns as C
 from dealscope.operators.additive import additive_probability
-from dealscope.sources import registry as R
+from dealscope.sources.registry import saved_winner
 from dealscope.sources.tables import CRM_TABLES, read_registry, read_table
 from dealscope.streaming.scoring import batch_features, history_inputs
 
 
-def saved_winner(registry: DataFrame, terms: DataFrame) -> list:
-    """The terms of the best model that the latest run saved (a few hundred rows at most)."""
-    ranked = R.result_entries(R.latest_run(registry)).groupBy("run_id", "model_name").agg(F.min("position").alias("position"))
-    saved = terms.join(F.broadcast(ranked), ["run_id", "model_name"]).orderBy("position", "term_id").collect()
-    if not saved:
-        raise ValueError("the latest run saved no model")
-    return [t for t in saved if t["position"] == saved[0]["position"]]
-
-
 def forecast_open_deals(spark: SparkSession, base: str) -> DataFrame:
     """Each owner's open deals, expected wins, and open and expected revenue.
 

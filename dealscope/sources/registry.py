@@ -57,3 +57,22 @@ def latest_feature_lists(registry: DataFrame) -> dict[str, list[str]]:
     if row is None:
         return {"features": [], "categorical_features": [], "numeric_features": []}
     return {k: list(row[k] or []) for k in ("features", "categorical_features", "numeric_features")}
+
+
+def saved_terms(registry: DataFrame, terms: DataFrame) -> DataFrame:
+    """The terms of the models that the latest run saved, with their ``position`` in its results."""
+    ranked = result_entries(latest_run(registry)).groupBy("run_id", "model_name").agg(F.min("position").alias("position"))
+    return terms.join(F.broadcast(ranked), ["run_id", "model_name"])
+
+
+def best_terms(saved: DataFrame) -> list:
+    """Of the terms with a ``position``, those of the best model (a few hundred rows at most)."""
+    terms = saved.orderBy("position", "term_id").collect()
+    if not terms:
+        raise ValueError("the latest run saved no such model")
+    return [t for t in terms if t["position"] == terms[0]["position"]]
+
+
+def saved_winner(registry: DataFrame, terms: DataFrame) -> list:
+    """The terms of the best model that the latest run saved."""
+    return best_terms(saved_terms(registry, terms))

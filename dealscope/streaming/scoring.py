@@ -6,9 +6,8 @@ freezes it to the checkpoint folder:
 * contact and order history collapsed to one row per (account, instant),
 * closed deal rows collapsed to one row per (key, instant) for the account,
   owner and lead-source outcome history, plus the overall win rate g,
-* the winning model of the latest training run, fitted on the closed deal rows
-  of the training and validation splits and saved to the model store (or loaded
-  from a given store).
+* the best model that the latest training run saved as terms, or the run's winning
+  model from a given store.
 
 Each micro-batch of opportunities is then turned into the 34 inputs as of each
 deal's creation time, using the same as-of operator as the batch jobs (outcome
@@ -23,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions import columns as C
+from dealscope.operators.additive import additive_probability
 from dealscope.operators.asof import prior_totals
-from dealscope.operators.models import fit_model, win_probability
+from dealscope.operators.models import win_probability
 from dealscope.plans.deals import DEAL_COLUMNS, with_account, with_leads, with_owner
-from dealscope.plans.features import CATEGORICAL, FEATURES, NUMERIC, feature_table
+from dealscope.plans.features import FEATURES
 from dealscope.plans.history import RATE_KEYS, _event_sums, history_events
 from dealscope.plans.scoring import run_winner
 from dealscope.session import freeze, work_path
 from dealscope.sources import registry as R
-from dealscope.sources.model_store import load_models, save_models
+from dealscope.sources.model_store import load_models
 from dealscope.sources.tables import CRM_TABLES, read_table, table_path
 from dealscope.streaming.commits import read_committed, write_attempt
 from dealscope.streaming.order_totals import feed
@@ -89,14 +89,12 @@ def stream_score_new_deals(spark: SparkSession, base: str, output: str | None =
     output = (output or work_path(spark, "stream-scores")).rstrip("/")
     tables = {n: read_table(spark, base, n) for n in CRM_TABLES}
     registry = read_table(spark, base, "model_registry")
-    model_name = run_winner(registry) or "Gradient Boosting"
-    if store is None:
-        store = f"{output}/models"
-        table = freeze(feature_table(tables))
-        fitted = fit_model(model_name, table.where(F.col("split").isin("train", "validation")),
-                           list(NUMERIC), list(CATEGORICAL), tiebreak="rank")
-        save_models({model_name: fitted}, store)
-    model = load_models(spark, store, [model_name])[0][model_name]
+    if store:
+        model_name = run_winner(registry) or "Gradient Boosting"
+        model = load_models(spark, store, [model_name])[0][model_name]
+    else:
+        terms = R.saved_winner(registry, read_table(spark, base, "saved_model_term"))
+        model_name, chance = terms[0]["model_name"], additive_probability(terms)
     row = R.model_thresholds(registry).where(F.col("model_name") == model_name).first()
     threshold = float(row["threshold"]) if row is not None and row["threshold"] is not None else R.DEFAULT_THRESHOLD
     events, outcomes, g = history_inputs(tables)
@@ -107,10 +105,14 @@ def stream_score_new_deals(spark: SparkSession, base: str, output: str | None =
     batches = f"{output}/batches"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        # ``rank`` is only a row key here (neighbour models join their votes back on it).
-        rows = batch_features(batch, tables, events, outcomes, g).withColumn("rank", F.xxhash64("id", "lead_id"))
-        scored = win_probability(model, rows.select("rank", *FEATURES, "id", "lead_id", "created_date", "stage_name"),
-                                 "Won_Probability")
+        rows = batch_features(batch, tables, events, outcomes, g)
+        if store:
+            # ``rank`` is only a row key here (neighbour models join their votes back on it).
+            rows = rows.withColumn("rank", F.xxhash64("id", "lead_id"))
+            scored = win_probability(model, rows.select("rank", *FEATURES, "id", "lead_id", "created_date", "stage_name"),
+                                     "Won_Probability")
+        else:
+            scored = rows.withColumn("Won_Probability", chance)
         cls = C.predicted_class("Won_Probability", F.lit(threshold))
         out = scored.select("id", "lead_id", "created_date", "stage_name", "Won_Probability",
                             cls.alias("Predicted_Class"), C.predicted_label(cls).alias("Predicted_Label"))
