@@ -98,7 +98,8 @@ def approx_roc_auc(
     """ROC AUC per group from a histogram of scores in ``bins`` equal bins of [0, 1].
 
     Pairs in different bins are ordered exactly; pairs sharing a bin count one
-    half, which errs by at most 0.5 * sum(pos_b * neg_b) / (P * N).  That bound
+    half, which errs by at most 0.5 * sum(pos_b * neg_b) / (P * N) over bins with more
+    than one score; where all scores of a bin are equal, a half is exact.  That bound
     is computed per group and returned as ``error_bound``; groups whose bound
     exceeds ``max_error`` are recomputed exactly, so every result is within it.
     One aggregation and a window over at most ``bins`` rows per group.
@@ -106,13 +107,13 @@ def approx_roc_auc(
     by = list(by)
     b = F.least(F.greatest(F.floor(F.col(p) * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
     hist = scored.groupBy(*by, b.alias("_bin")).agg(
-        F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) == 0).alias("_neg")
+        F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) == 0).alias("_neg"), (F.min(p) < F.max(p)).alias("_mixed")
     )
     below = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     agg = hist.groupBy(*by).agg(
         F.sum(F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))).alias("_u"),
-        F.sum(F.col("_pos").cast("double") * F.col("_neg")).alias("_same_bin"),
+        F.sum(F.when(F.col("_mixed"), F.col("_pos").cast("double") * F.col("_neg")).otherwise(0.0)).alias("_same_bin"),
         F.sum("_pos").cast("long").alias("positives"),
         F.sum("_neg").cast("long").alias("negatives"),
     )

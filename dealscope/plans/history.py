@@ -171,16 +171,16 @@ GROUP BY p.account_id, p.created_date
 """
 
 
-def _closed_with_history(spark: SparkSession, base: str) -> DataFrame:
+def _closed_with_history(spark: SparkSession, base: str, events: str) -> DataFrame:
+    """Closed deals with the history that the table ``events`` gives; the other one is never scanned."""
     deals = closed_deals(read_table(spark, base, "opportunity"))
-    return with_event_history(
-        deals, read_table(spark, base, "contact"), read_table(spark, base, "purchase_order")
-    )
+    contacts, orders = (read_table(spark, base, t).where(F.lit(t == events)) for t in ("contact", "purchase_order"))
+    return with_event_history(deals, contacts, orders)
 
 
 def prior_contacts_asof(spark: SparkSession, base: str) -> DataFrame:
     """Per closed deal: the account's contacts (and primary ones) created strictly before it."""
-    return _closed_with_history(spark, base).select(
+    return _closed_with_history(spark, base, "contact").select(
         "id", "prior_contact_count", "prior_primary_contact_count"
     )
 
@@ -196,7 +196,7 @@ GROUP BY d.id
 
 def prior_orders_asof(spark: SparkSession, base: str) -> DataFrame:
     """Per closed deal: the account's orders created strictly before it, and their value."""
-    return _closed_with_history(spark, base).select("id", "prior_order_count", "prior_order_value")
+    return _closed_with_history(spark, base, "purchase_order").select("id", "prior_order_count", "prior_order_value")
 
 
 PRIOR_ORDERS_ASOF_SQL = """

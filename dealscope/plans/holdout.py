@@ -363,8 +363,9 @@ def prediction_preview(spark: SparkSession, base: str, model: str = DEFAULT_MODE
     head = holdout.orderBy("id").limit(rows)
     t = saved_threshold(read_table(spark, base, "model_registry"), model)
     scores = _model_scores(spark, base, model).withColumnRenamed("deal_id", "id")
-    # The head has at most ``rows`` rows, so it is the broadcast side.
-    joined = scores.join(F.broadcast(head), "id", "right")
+    # The head has at most ``rows`` rows, so only their scores are left to join.
+    wanted = scores.join(F.broadcast(head.select("id")), "id", "left_semi")
+    joined = head.join(wanted, "id", "left")
     cls = C.predicted_class("won_probability", F.lit(t))
     return joined.select(
         "id", F.col("target").cast("int"), cls.alias("Predicted_Class"),
