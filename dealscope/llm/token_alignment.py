@@ -93,9 +93,9 @@ def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
     doc, coded = doc[order], pa.concat_arrays([pieces, texts]).take(pa.array(place[order])).dictionary_encode()
     codes, distinct = coded.indices.to_numpy(), coded.dictionary
     expected = pc.binary_join_element_wise(" ", distinct, "").cast(pa.binary())
-    sound, known = np.ones(len(distinct), dtype=bool), []
+    sound, known, listed = np.ones(len(distinct), dtype=bool), [], distinct.to_pylist()
     for side in sides:
-        encoded = side.encode(distinct.to_pylist())
+        encoded = side.encode(listed)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, int(lengths.sum()))
         del encoded
