@@ -86,7 +86,9 @@ def likeness(left: np.ndarray, right: np.ndarray) -> float:
 def containment(part: np.ndarray, whole: np.ndarray) -> float:
     """The share of ``part``'s length whose chunks also stand in ``whole``; 1 for an empty part."""
     size = int(part["length"].sum())
-    return float(part["length"][np.isin(part["digest"], whole["digest"])].sum()) / size if size else 1.0
+    # By sorting: the lookup table that NumPy takes for close values can't be built over big-endian digests.
+    shared = np.isin(part["digest"], whole["digest"], kind="sort")
+    return float(part["length"][shared].sum()) / size if size else 1.0
 
 
 def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
