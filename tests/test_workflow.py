@@ -2,12 +2,14 @@
 
 import glob
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealscope.operators.models import MODEL_NAMES, ModelSettings
 from dealscope.plans import scoring, training
+from dealscope.session import side_by_side
 from dealscope.sources.run_record import read_runs
 from oracle import data_dir
 
@@ -95,3 +97,14 @@ def test_score_deals_replaces_prediction_columns(spark, trained, tmp_path):
     bad = scored.where((F.col("Won_Probability") < 0) | (F.col("Won_Probability") > 1) | F.col("Won_Probability").isNull())
     assert bad.count() == 0
     assert os.path.isdir(str(tmp_path / "decision_tree_predictions.csv"))
+
+
+def test_jobs_run_side_by_side_in_order(spark):
+    everyone = threading.Barrier(3)
+
+    def count(n):
+        everyone.wait(60)  # passes only once all three have begun
+        return spark.range(n).count()
+
+    assert side_by_side(spark, count, [3, 1, 2]) == [3, 1, 2]
+    assert side_by_side(spark, count, []) == []
