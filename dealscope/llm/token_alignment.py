@@ -14,7 +14,6 @@ space after something else, so each distinct space-led piece of a text is encode
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 from dataclasses import dataclass
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from dealscope.llm.words import in_parts, ranges, single_spaced
+from dealscope.llm.words import encode_pieces, in_parts, ranges, single_spaced
 from dealscope.session import work_path
 
 TEXT_BYTES = 1 << 20
@@ -93,12 +92,10 @@ def tokenize_both(texts: pa.Array, sides: list) -> list[Tokens]:
     doc, coded = doc[order], pa.concat_arrays([pieces, texts]).take(pa.array(place[order])).dictionary_encode()
     codes, distinct = coded.indices.to_numpy(), coded.dictionary
     expected = pc.binary_join_element_wise(" ", distinct, "").cast(pa.binary())
-    sound, known, listed = np.ones(len(distinct), dtype=bool), [], distinct.to_pylist()
+    sound, known = np.ones(len(distinct), dtype=bool), []
     for side in sides:
-        encoded = side.encode(listed)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, int(lengths.sum()))
-        del encoded
+        ids, lengths = encode_pieces(side.encode, distinct)
+        ids = ids.astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), side.spelling.take(pa.array(ids))), b"")
         sound &= pc.equal(spelled, expected).to_numpy(zero_copy_only=False)

@@ -6,7 +6,8 @@ the letters A-Z in lower case.  A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
+PIECES_AT_ONCE = 1 << 12
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -49,6 +51,19 @@ def single_spaced(texts: pa.Array) -> np.ndarray:
     return pc.invert(other).to_numpy(zero_copy_only=False)
 
 
+def encode_pieces(encode: Callable[[list[str]], list[list[int]]], pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces in one array, and how many each piece has.
+
+    A tokenizer's results take many times the room of the ids, so only some pieces are encoded at once.
+    """
+    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for start in range(0, len(pieces), PIECES_AT_ONCE):
+        encoded = encode(pieces.slice(start, PIECES_AT_ONCE).to_pylist())
+        lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(lengths[-1].sum())))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit code for each word, the same in every process; each distinct word is hashed once."""
     coded = words.dictionary_encode()

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -66,3 +67,19 @@ def test_job_reports_digests(spark, tmp_path):
     found = token_alignment.corpus_alignment(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [r.doc_id for r in found] == [None, 1, 1] and found[0].groups_sha256 == "" and found[1] == found[2]
     assert len(found[1].groups_sha256) == len(hashlib.sha256().hexdigest())
+
+
+def test_a_tokenizer_never_holds_the_results_of_a_whole_batch():
+    class Letters:
+        spelling = pa.array([bytes([i]) for i in range(128)], pa.binary())
+        asked = []
+
+        def encode(self, pieces):
+            self.asked.append(len(pieces))
+            return [list(f" {p}".encode()) for p in pieces]
+
+    side = Letters()
+    text = " ".join(map(str, range(20_000)))
+    a, b = token_alignment.tokenize_both(pa.array([text, None, "7"]), [side, side])
+    assert bytes(a.ids.tolist()).decode() == f" {text} 7" and a.ids.tolist() == b.ids.tolist()
+    assert sum(side.asked) == 40_000 and max(side.asked) < 5_000
