@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dealscope.streaming import deal_history
 from dealscope.streaming.deal_history import run_deal_history
 from dealscope.streaming.order_totals import order_totals, run_order_totals
 from oracle import data_dir
@@ -64,6 +65,27 @@ def test_deal_history_restart_keeps_each_deal_once(spark, tmp_path):
     assert got.count() == closed == got.select("id").distinct().count()
 
 
+def test_deal_history_spreads_large_tables_over_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(100).select(
+        "id", (F.col("id") % 7).alias("account_id"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("created_date"),
+        F.lit("Closed Won").alias("stage_name"), F.lit(True).alias("is_primary"), F.lit(1.0).alias("total_amount"),
+        F.lit(1).alias("owner_id"), F.lit(1.0).alias("amount"), F.lit("Web").alias("lead_source"),
+    )
+    rows.write.parquet(str(tmp_path / "feed" / "opp"))
+    tasks, write = [], deal_history.write_attempt
+
+    def noted(df, root, epoch):
+        tasks.append(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return write(df, root, epoch)
+
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(deal_history, "write_attempt", noted)
+    monkeypatch.setattr(deal_history, "TASK_ROWS", 300 // (2 * usual))
+    got = run_deal_history(spark, str(tmp_path / "feed"), "opp", rows, rows, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert len(tasks) == 1 and tasks[0] >= 2 * usual and int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
+    assert {r["id"]: r["prior_order_count"] for r in got.collect()} == {i: i // 7 for i in range(100)}
+
+
 def test_streamed_scoring_scores_every_opportunity_row(spark, tmp_path):
     from dealscope.plans.deals import with_leads
     from dealscope.streaming.scoring import stream_score_new_deals
