@@ -17,7 +17,6 @@ counts of set bits before every 512th).
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import zlib
 
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dealscope.llm.key_order import in_key_order
-from dealscope.llm.words import in_parts, ranges, single_spaced
+from dealscope.llm.words import encode_pieces, in_parts, single_spaced
 from dealscope.session import work_path
 
 RANK_BITS = 512
@@ -106,25 +105,23 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     led[starts[:-1]] = False
     led &= np.repeat(plain, np.diff(starts))
     codes = coded.indices.to_numpy()
-    used = np.unique(codes[led])
+    used = np.flatnonzero(np.bincount(codes[led], minlength=len(coded.dictionary)))
     # Sources: the led pieces' ids, then a first piece or a whole text for each document.
     firsts = pc.if_else(pa.array(plain), pieces.take(pa.array(starts[:-1])), texts)
-    known = encode([" " + x for x in coded.dictionary.take(pa.array(used)).to_pylist()]) + encode(firsts.to_pylist())
-    lengths = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
-    flat = np.fromiter(itertools.chain.from_iterable(known), dtype=np.uint32, count=int(lengths.sum()))
-    begins = np.cumsum(lengths) - lengths
-    place = np.zeros(len(coded.dictionary), dtype=np.int64)
+    spaced = pc.binary_join_element_wise(" ", coded.dictionary.take(pa.array(used)), "")
+    known, lengths = encode_pieces(encode, pa.concat_arrays([spaced, firsts]))
+    place = np.zeros(len(coded.dictionary), dtype=np.int32)
     place[used] = np.arange(len(used))
     source = place[codes]
     source[starts[:-1]] = len(used) + np.arange(len(texts))
-    kept = led.copy()
+    kept = led
     kept[starts[:-1]] = True
     source = source[kept]
-    ids = flat[ranges(begins[source], lengths[source])]
-    per_piece = np.zeros(len(pieces), dtype=np.int64)
-    per_piece[kept] = lengths[source]
-    total = np.concatenate([[0], np.cumsum(per_piece)])
-    return ids, total[starts]
+    per_piece = np.zeros(len(pieces) + 1, dtype=np.int64)
+    per_piece[1:][kept] = lengths[source]
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64())
+    ids = pa.LargeListArray.from_arrays(offsets, pa.array(known)).take(pa.array(source)).flatten()
+    return ids.to_numpy(), np.cumsum(per_piece)[starts]
 
 
 def write_tokens(

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
-PIECES_AT_ONCE = 1 << 12
+BYTES_AT_ONCE = 1 << 18
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -54,11 +54,14 @@ def single_spaced(texts: pa.Array) -> np.ndarray:
 def encode_pieces(encode: Callable[[list[str]], list[list[int]]], pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all pieces in one array, and how many each piece has.
 
-    A tokenizer's results take many times the room of the ids, so only some pieces are encoded at once.
+    A tokenizer's results take many times the room of the ids, so only some text is encoded at once.
     """
     ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for start in range(0, len(pieces), PIECES_AT_ONCE):
-        encoded = encode(pieces.slice(start, PIECES_AT_ONCE).to_pylist())
+    # Each piece takes some room of its own.
+    part = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False) + 64, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(pieces)]
+    for start, stop in itertools.pairwise(cuts):
+        encoded = encode(pieces.slice(start, stop - start).to_pylist())
         lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
         ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(lengths[-1].sum())))
     return np.concatenate(ids), np.concatenate(lengths)
