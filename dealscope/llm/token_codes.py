@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from dealscope.session import work_path
 RANK_BITS = 512
 BLOCK_TOKENS = 1 << 20
 TEXT_BYTES = 8 << 20
+# Words that are encoded as one text.
+WORDS_AT_ONCE = 256
 BLOCK_SCHEMA = (
     "range_no int, first_token bigint, doc_ids array<bigint>, doc_lengths array<bigint>, n_tokens bigint, "
     "chunks array<binary>, more array<binary>, ranks array<binary>"
@@ -87,13 +90,37 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+@functools.lru_cache(maxsize=2)
+def begins_with_space(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token's bytes begin with a space, which byte-level BPE spells as ``Ġ``."""
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+    spaced[[i for name, i in vocabulary.items() if name.startswith("Ġ")]] = True
+    return spaced
+
+
+def _encode_words(
+    encode: Callable[[list[str]], list[list[int]]], words: pa.Array, spaced_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`encode_pieces` for words that have a space before them and no other white space.
+
+    A call's cost for each text exceeds that for a word, so many words are encoded as one text;
+    the tokens that begin with a space tell them apart.
+    """
+    cuts = np.append(np.arange(0, len(words), WORDS_AT_ONCE), len(words))
+    ids, _ = encode_pieces(encode, pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words), ""))
+    return ids, np.diff(np.flatnonzero(spaced_ids[ids]), append=len(ids))
+
+
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, spaced_ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a batch of texts and their n + 1 offsets, for byte-level BPE with space-led words.
 
     Such a tokenizer never joins what stands before a single space with the space and
     what follows it.  So each distinct space-led piece of the batch is encoded once,
     which gives the ids of the whole text.  Texts in which spaces lead, trail or follow
     white space are encoded as they are.
+
+    With ``spaced_ids`` (:func:`begins_with_space`) many words go through the tokenizer at once.
     """
     encode = lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
     texts = pc.fill_null(texts, "").cast(pa.string())
@@ -106,10 +133,19 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     led &= np.repeat(plain, np.diff(starts))
     codes = coded.indices.to_numpy()
     used = np.flatnonzero(np.bincount(codes[led], minlength=len(coded.dictionary)))
-    # Sources: the led pieces' ids, then a first piece or a whole text for each document.
+    # Sources: the led pieces' ids, words first, then a first piece or a whole text for each document.
+    mixed = np.ones(len(used), dtype=bool)
+    if spaced_ids is not None:
+        white = pc.match_substring_regex(coded.dictionary.take(pa.array(used)), r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]")
+        mixed = white.to_numpy(zero_copy_only=False)
+    used = np.concatenate([used[~mixed], used[mixed]])
     firsts = pc.if_else(pa.array(plain), pieces.take(pa.array(starts[:-1])), texts)
     spaced = pc.binary_join_element_wise(" ", coded.dictionary.take(pa.array(used)), "")
-    known, lengths = encode_pieces(encode, pa.concat_arrays([spaced, firsts]))
+    words = len(used) - int(mixed.sum())
+    parts = [encode_pieces(encode, pa.concat_arrays([spaced[words:], firsts]))]
+    if words:
+        parts.insert(0, _encode_words(encode, spaced[:words], spaced_ids))
+    known, lengths = map(np.concatenate, zip(*parts))
     place = np.zeros(len(coded.dictionary), dtype=np.int32)
     place[used] = np.arange(len(used))
     source = place[codes]
@@ -136,7 +172,7 @@ def write_tokens(
     def blocks(batches):
         model, before = _tokenizer(tokenizer), 0
         for batch in in_parts(batches, TEXT_BYTES):
-            ids, offsets = encode_texts(model, batch.column("text"))
+            ids, offsets = encode_texts(model, batch.column("text"), begins_with_space(model))
             with_end = np.insert(ids, offsets[1:], np.uint32(end_id))
             offsets = offsets + np.arange(len(offsets))
             first = 0
